@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.numeric import round_half_away
+from tripflow.functions.numeric import round_half_away, rounded_mean
 from tripflow.functions.time import day_start, month_start, wall_clock_seconds
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.operators.summaries import air_quality_band, period_change, summarize_trips
@@ -32,7 +32,7 @@ def monthly_zone_demand_of(gold: DataFrame) -> DataFrame:
 
 def distance_by_weather_of(gold: DataFrame) -> DataFrame:
     """Mean trip distance per weather condition code, rounded to 2 decimals."""
-    return gold.groupBy("coco").agg(round_half_away(F.avg("trip_distance")).alias("avg_trip_distance"))
+    return gold.groupBy("coco").agg(rounded_mean("trip_distance").alias("avg_trip_distance"))
 
 
 def demand_by_air_quality_of(gold: DataFrame) -> DataFrame:
@@ -145,8 +145,8 @@ def zone_pair_flows_of(gold: DataFrame) -> DataFrame:
     """Trips, mean distance and mean fare per (pickup zone, dropoff zone)."""
     return gold.groupBy("pickup_zone", "dropoff_zone").agg(
         F.count(F.lit(1)).alias("trips"),
-        round_half_away(F.avg("trip_distance")).alias("avg_trip_distance"),
-        round_half_away(F.avg("fare_amount")).alias("avg_fare"),
+        rounded_mean("trip_distance").alias("avg_trip_distance"),
+        rounded_mean("fare_amount").alias("avg_fare"),
     )
 
 

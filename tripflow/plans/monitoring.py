@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.numeric import round_half_away
+from tripflow.functions.numeric import round_half_away, rounded_mean
 from tripflow.sources.raw import read_raw
 
 
@@ -27,7 +27,7 @@ def slowest_datasets_of(log: DataFrame) -> DataFrame:
     return (
         log.where(F.col("status") == "success")
         .groupBy("dataset_name")
-        .agg(round_half_away(F.avg("execution_time_seconds")).alias("avg_execution_time_seconds"))
+        .agg(rounded_mean("execution_time_seconds").alias("avg_execution_time_seconds"))
         .orderBy(F.col("avg_execution_time_seconds").desc(), "dataset_name")
     )
 
