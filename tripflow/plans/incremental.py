@@ -41,13 +41,15 @@ def _month_columns(contract: DatasetContract) -> list:
     return [F.lit(None).cast("int").alias("_year"), F.lit(None).cast("int").alias("_month")]
 
 
-def key_files(checked: DataFrame, contract: DatasetContract) -> DataFrame:
+def key_files(checked: DataFrame, contract: DatasetContract, stored_keys: DataFrame | None = None) -> DataFrame:
     """One row per (key, file) among valid rows with the key's first file and month.
 
     Columns: the key, ``source_file``, ``rows`` (valid rows of the key in the
     file), ``first_file``, ``_year`` and ``_month`` (the stored row's month).
     A key occurs in at most as many rows as there are files, so the window
-    over a key is bounded however hot the key is.
+    over a key is bounded however hot the key is.  Keys in ``stored_keys``
+    (already stored before this batch) get an empty ``first_file``, which
+    sorts before every file name.
     """
     key = list(contract.key)
     months = _month_columns(contract)
@@ -57,10 +59,18 @@ def key_files(checked: DataFrame, contract: DatasetContract) -> DataFrame:
         .groupBy(*key, "source_file")
         .agg(F.count(F.lit(1)).alias("rows"), F.max("_year").alias("_year"), F.max("_month").alias("_month"))
     )
-    return kf.withColumn("first_file", F.min("source_file").over(Window.partitionBy(*key)))
-
-
-def batch_counters_of(checked: DataFrame, contract: DatasetContract) -> DataFrame:
+    kf = kf.withColumn("first_file", F.min("source_file").over(Window.partitionBy(*key)))
+    if stored_keys is not None:
+        marked = stored_keys.select(*key).distinct().withColumn("_stored", F.lit(True))
+        kf = kf.join(marked, key, "left").withColumn(
+            "first_file", F.when(F.col("_stored"), F.lit("")).otherwise(F.col("first_file"))
+        ).drop("_stored")
+    return kf
+
+
+def batch_counters_of(
+    checked: DataFrame, contract: DatasetContract, stored_keys: DataFrame | None = None
+) -> DataFrame:
     """Per landing file: rows read, rejected, duplicated, inserted and updated.
 
     processed = rejected + duplicate + inserted + updated.  For insert-only
@@ -70,7 +80,7 @@ def batch_counters_of(checked: DataFrame, contract: DatasetContract) -> DataFram
         F.count(F.lit(1)).alias("processed_records"),
         F.count_if(F.size("failed_rules") > 0).alias("rejected_records"),
     )
-    kf = key_files(checked, contract)
+    kf = key_files(checked, contract, stored_keys)
     keyed = kf.groupBy("source_file").agg(
         F.sum("rows").alias("_valid"),
         F.count(F.lit(1)).alias("_distinct"),
@@ -95,9 +105,11 @@ def batch_counters_of(checked: DataFrame, contract: DatasetContract) -> DataFram
     )
 
 
-def affected_months_of(checked: DataFrame, contract: DatasetContract) -> DataFrame:
+def affected_months_of(
+    checked: DataFrame, contract: DatasetContract, stored_keys: DataFrame | None = None
+) -> DataFrame:
     """Per file, the months whose stored rows the file inserts or rewrites."""
-    kf = key_files(checked, contract)
+    kf = key_files(checked, contract, stored_keys)
     if not contract.update_existing:
         kf = kf.where(F.col("source_file") == F.col("first_file"))
     return (
