@@ -28,5 +28,13 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str = "source_file"
 
 
 def first_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key; for content keys every survivor carries the same values."""
-    return df.dropDuplicates(list(key))
+    """One row per key: the greatest remaining values, a deterministic survivor.
+
+    For content keys every survivor carries the same data values.
+    """
+    key = list(key)
+    rest = [c for c in df.columns if c not in key]
+    if not rest:
+        return df.select(*key).distinct()
+    pick = F.max(F.struct(*[F.col(c) for c in rest])).alias("_pick")
+    return df.groupBy(*key).agg(pick).select(*key, *[F.col(f"_pick.{c}").alias(c) for c in rest])

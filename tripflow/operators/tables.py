@@ -18,8 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when there is none yet."""
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none yet.
+
+    ``merge_schema`` unions the columns of all files (for tables that widen,
+    such as bronze); stored tables keep one schema and skip that pass.
+    """
     try:
         return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     except AnalysisException as e:
@@ -71,15 +75,13 @@ def replace_months(df: DataFrame, path: str, months: Iterable[tuple[int, int]])
 
     Months with rows in ``df`` are rewritten with them; a named month that has
     no rows any more is overwritten with an empty file, so it reads as empty.
-    Rows outside the named months are refused.
+    Rows outside the named months are dropped, never written.
     """
     spark = df.sparkSession
     months = sorted(set(months))
     if not months:
         return
-    outside = df.where(~months_predicate(months)).limit(1).count()
-    if outside:
-        raise ValueError("Rows outside the months being replaced")
+    df = df.where(months_predicate(months))
     existing = read_table(spark, path)
     before = set()
     if existing is not None:

@@ -56,7 +56,7 @@ from tripflow.operators.tables import (
     replace_months,
     stage,
 )
-from tripflow.operators.validate import SchemaContractError, valid_rows
+from tripflow.operators.validate import delivered_columns, valid_rows
 from tripflow.plans import layers
 from tripflow.plans.incremental import affected_months_of, batch_counters_of, done_files
 from tripflow.plans.products import PRODUCTS
@@ -237,7 +237,7 @@ def ingest_dataset(
         checked = layers.checked(batch, contract, parents, bounds)
 
         # Bronze: delivered rows, replaced per landing file on a retry.
-        delivered = checked.select("_delivered.*", "source_file")
+        delivered = batch.select(*delivered_columns(batch, contract), "source_file")
         overwrite_partitions(delivered, lake.bronze(name), ["source_file"])
 
         staged = stage(checked, lake.staging(run_id, f"checked_{name}"))
@@ -407,9 +407,14 @@ def gold_table(spark: SparkSession, lake: Lakehouse) -> DataFrame:
 
 
 def refresh_products(
-    spark: SparkSession, lake: Lakehouse, months=(), full_refresh: bool = False, now: dt.datetime | None = None
+    spark: SparkSession,
+    lake: Lakehouse,
+    months=(),
+    full_refresh: bool = False,
+    now: dt.datetime | None = None,
+    products=tuple(PRODUCTS),
 ) -> list[str]:
-    """Refresh the summary tables after a gold change.
+    """Refresh the summary tables named in ``products`` after a gold change.
 
     Daily mobility is replaced month by month (or whole on a full refresh or
     first build); the other summaries are rebuilt whole.  Nothing happens
@@ -420,15 +425,17 @@ def refresh_products(
     gold = gold_table(spark, lake)
     daily_path = lake.product("daily_mobility")
     refreshed = []
-    if full_refresh or read_table(spark, daily_path) is None:
+    if "daily_mobility" not in products:
+        pass
+    elif full_refresh or read_table(spark, daily_path) is None:
         overwrite(PRODUCTS["daily_mobility"](gold, now), daily_path, ["year", "month"])
         refreshed.append("daily_mobility")
     elif months:
         replace_months(PRODUCTS["daily_mobility"](gold.where(months_predicate(months)), now), daily_path, months)
         refreshed.append("daily_mobility")
-    if refreshed or months:
+    if full_refresh or months:
         for name, build in PRODUCTS.items():
-            if name != "daily_mobility":
+            if name != "daily_mobility" and name in products:
                 overwrite(build(gold, now), lake.product(name))
                 refreshed.append(name)
     return refreshed

@@ -74,24 +74,32 @@ def build_gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_gold_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest landing files one at a time, refreshing gold after each; return gold.
-
-    Datasets are taken parents first and files in name order.  Each file's
-    change set (months it inserted or rewrote, or a zone change) drives the
-    refresh, which rewrites only those months of gold and daily mobility.
+    """Ingest landing files batch by batch, refreshing gold after each; return gold.
+
+    Datasets are taken parents first and files in name order.  Once a gold
+    table exists every landing file is its own batch, and its change set
+    (months it inserted or rewrote, or a zone change) drives a refresh that
+    rewrites only those months of gold and of daily mobility.  While there
+    is no gold table yet, a dataset's files are applied as one batch: the
+    stored rows and per-file run-log rows are the same as one at a time,
+    and there is nothing to refresh.
     """
     lake = lh.Lakehouse.fresh(spark)
     raws = _raws(spark, data_dir)
     for name in LOAD_ORDER:
-        files = sorted(r[0] for r in raws[name].select("source_file").distinct().collect())
-        for f in files:
-            res = lh.ingest_dataset(spark, lake, CONTRACTS[name], raws[name], only_files=[f])
+        if name == "taxi_trips" or read_table(spark, lake.gold) is not None:
+            files = sorted(r[0] for r in raws[name].select("source_file").distinct().collect())
+            batches = [[f] for f in files]
+        else:
+            batches = [None]
+        for only in batches:
+            res = lh.ingest_dataset(spark, lake, CONTRACTS[name], raws[name], only_files=only)
             if read_table(spark, lake.silver("taxi_trips")) is None:
                 continue
             lh._write_pending(spark, lake, res.months, res.full_refresh)
             mode = lh.refresh_gold(spark, lake, res.months, res.full_refresh)
             if mode != "none":
-                lh.refresh_products(spark, lake, res.months, mode == "full")
+                lh.refresh_products(spark, lake, res.months, mode == "full", products=("daily_mobility",))
             lh._write_pending(spark, lake, set(), False)
     return lh.gold_table(spark, lake).select(*GOLD_COLUMNS)
 
