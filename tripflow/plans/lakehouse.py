@@ -254,7 +254,7 @@ def ingest_dataset(
         valid = valid_rows(staged)
         merge = latest_per_key if contract.update_existing else first_per_key
         latest = merge(valid, contract.key).select(*contract.stored_columns)
-        result.inserted_path = _merge_into_silver(spark, lake, contract, latest, old, run_id)
+        result.inserted_path = merge_into_silver(spark, lake, contract, latest, old, run_id)
 
         if name == TAXI_ZONES.name:
             result.full_refresh = any(r["inserted_records"] + r["updated_records"] > 0 for r in counters)
@@ -311,7 +311,7 @@ def ingest_dataset(
     return result
 
 
-def _merge_into_silver(
+def merge_into_silver(
     spark: SparkSession,
     lake: Lakehouse,
     contract: DatasetContract,
