@@ -12,6 +12,8 @@ expression small and computed once per row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -234,7 +236,16 @@ def check_batch(
     if contract.partition_columns:
         src = _q(contract.partition_source)
         out += [f"year({src}) AS year", f"month({src}) AS month"]
-    return df.selectExpr(*out, "source_file", "_delivered", failed)
+    checked = df.selectExpr(*out, "source_file", "_delivered", failed)
+    # Observing the checked rows counts them as a side effect of the scan, and
+    # the observation also keeps Catalyst from pushing the valid/rejected
+    # filters below the rule projection, where every conversion would be
+    # inlined into the filter and evaluated twice per row.
+    return checked.observe(
+        f"checked_{contract.name}_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.size("failed_rules") > 0).alias("rejected"),
+    )
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:

@@ -45,10 +45,13 @@ def stored_from_checked(chk: DataFrame, contract: DatasetContract) -> DataFrame:
     """The stored table after applying every file of ``chk`` in name order."""
     valid = valid_rows(chk)
     if contract.update_existing:
-        out = latest_per_key(valid, contract.key)
-    else:
-        out = first_per_key(valid, contract.key)
-    return out.select(*contract.stored_columns)
+        return latest_per_key(valid, contract.key).select(*contract.stored_columns)
+    if contract.generate_key:
+        # A content key is a hash of the stored data columns, so rows that share
+        # it are identical: a plain distinct is the de-duplication, and it runs
+        # as a code-generated hash aggregation with a map-side pre-aggregation.
+        return valid.select(*contract.stored_columns).distinct()
+    return first_per_key(valid, contract.key).select(*contract.stored_columns)
 
 
 def checked_zones(spark: SparkSession, data_dir: str) -> DataFrame:
