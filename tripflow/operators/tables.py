@@ -46,24 +46,29 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; new columns widen the table (read with mergeSchema)."""
-    w = df.write.mode("append")
+    w = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table."""
-    w = df.write.mode("overwrite")
+    """Replace a whole table (rebalanced by its partition columns, if any)."""
+    w = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions present in ``df`` and keep all others."""
+    """Replace the partitions present in ``df`` and keep all others.
+
+    Rows are rebalanced by the partition columns first, so each partition is
+    written by a few tasks of advisory size instead of by every task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -246,14 +246,23 @@ def ingest_dataset(
         overwrite_partitions(rejected, lake.rejected(name), ["source_file"])
 
         old = read_table(spark, lake.silver(name))
+        valid = valid_rows(staged)
+        batch_months = None
+        if contract.partition_columns and old is not None:
+            # The key fixes the partition, so only the batch's months of the
+            # stored table can hold its keys: the rest is never read.
+            batch_months = {(r[0], r[1]) for r in valid.select(*contract.partition_columns).distinct().collect()}
+            old = old.where(months_predicate(batch_months))
         stored = _stored_keys(old, contract)
         counters = batch_counters_of(staged, contract, stored).collect()
         months = affected_months_of(staged, contract, stored).select("year", "month").distinct().collect()
         result.months = {(r["year"], r["month"]) for r in months}
 
-        valid = valid_rows(staged)
-        merge = latest_per_key if contract.update_existing else first_per_key
-        latest = merge(valid, contract.key).select(*contract.stored_columns)
+        if contract.generate_key:
+            latest = valid.select(*contract.stored_columns).distinct()
+        else:
+            merge = latest_per_key if contract.update_existing else first_per_key
+            latest = merge(valid, contract.key).select(*contract.stored_columns)
         result.inserted_path = merge_into_silver(spark, lake, contract, latest, old, run_id)
 
         if name == TAXI_ZONES.name:
@@ -324,10 +333,12 @@ def merge_into_silver(
     parts = list(contract.partition_columns)
     key = list(contract.key)
     inserted_path = lake.staging(run_id, f"inserted_{contract.name}")
-    if old is None:
+    if old is None and read_table(spark, path) is None:
         new_rows = stage(latest, inserted_path)
         overwrite(new_rows, path, parts)
         return inserted_path
+    if old is None:
+        old = read_table(spark, path).limit(0)
     join_keys = key + [p for p in parts if p not in key]
     if not contract.update_existing:
         # Insert-only: the content key fixes the partition, so matching on the
@@ -361,14 +372,21 @@ def stored_table(spark: SparkSession, lake: Lakehouse, name: str) -> DataFrame:
 
 
 def _gold_from_silver(spark: SparkSession, lake: Lakehouse, months=None) -> DataFrame:
+    """Gold rows from the silver tables, for all months or only the named ones.
+
+    A trip's pickup hour lies in its own month, so the trips and the
+    air-quality readings of other months are pruned by partition.
+    """
     trips = stored_table(spark, lake, "taxi_trips")
+    air = stored_table(spark, lake, "air_quality")
     if months is not None:
         trips = trips.where(months_predicate(months))
+        air = air.where(months_predicate(months))
     return integrate_trips(
         trips,
         stored_table(spark, lake, "taxi_zones"),
         stored_table(spark, lake, "weather"),
-        stored_table(spark, lake, "air_quality"),
+        air,
     )
 
 
