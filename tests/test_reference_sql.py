@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
-from tripflow.plans import analytics, monitoring
+from tripflow.plans import analytics, demand, monitoring, storage_jobs
 from tripflow.plans.reference_sql import all_reference_sql
 
 TABLES = ("taxi_trips", "taxi_zones", "weather", "air_quality", "run_log", "ingest_ledger", "demand_requests")
@@ -27,6 +27,13 @@ JOBS = {
     "duration_by_day": analytics.duration_by_day,
     "zone_weather_counts": analytics.zone_weather_counts,
     "distinct_parameters": analytics.distinct_parameters,
+    "zone_weather_counts_shuffle": analytics.zone_weather_counts_shuffle,
+    "top_fare_days": storage_jobs.top_fare_days,
+    "weather_by_volume": storage_jobs.weather_by_volume,
+    "hourly_air_quality": storage_jobs.hourly_air_quality,
+    "demand_features": demand.demand_features,
+    "zone_hour_demand_profile": demand.zone_hour_demand_profile,
+    "demand_time_split": demand.demand_time_split,
     "failures_by_dataset": monitoring.failures_by_dataset,
     "slowest_datasets": monitoring.slowest_datasets,
     "failed_runs": monitoring.failed_runs,

@@ -31,7 +31,14 @@ LAYER_QUERIES = (
     "fare_by_borough",
     "duration_by_day",
     "zone_weather_counts",
+    "zone_weather_counts_shuffle",
     "distinct_parameters",
+    "top_fare_days",
+    "weather_by_volume",
+    "hourly_air_quality",
+    "demand_features",
+    "zone_hour_demand_profile",
+    "demand_time_split",
 )
 
 
