@@ -45,7 +45,7 @@ def _replay(checked, contract):
 @pytest.mark.parametrize("name", ["taxi_zones", "weather", "air_quality", "taxi_trips"])
 def test_counters_match_sequential_replay(spark, sf0001, name):
     contract = CONTRACTS[name]
-    chk = incremental._all_checked(spark, sf0001)[name]
+    chk = incremental.all_checked(spark, sf0001)[name]
     expected, months = _replay(chk, contract)
     got = {
         r.source_file: (r.processed_records, r.rejected_records, r.duplicate_records, r.inserted_records, r.updated_records)
@@ -87,4 +87,4 @@ def test_unseen_and_resume_relation(spark, sf001):
     resume = incremental.resume_trip_ingest_rows(spark, sf001)
     assert resume.count() == unseen.select("_record_id").distinct().count()
     high = incremental.new_trips_past_high_water(spark, sf001)
-    assert high.count() <= incremental._trip_resume_inputs(spark, sf001)[1].count()
+    assert high.count() <= incremental.trip_resume_inputs(spark, sf001)[1].count()

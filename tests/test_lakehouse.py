@@ -1,7 +1,6 @@
 """The writing pipeline: stored tables equal the set-based plans, reruns are no-ops,
 and month-by-month refresh equals a full rebuild."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ def test_ingest_equals_set_based_layers_and_rerun_only_logs(spark, sf0001):
     last = spark.read.parquet(lake.run_log).where("dataset_name = 'taxi_trips'").orderBy(F.desc("ingestion_timestamp")).first()
     assert last.status == "no_new_files" and last.processed_records == 0
     # Counters in the log agree with the set-based counters.
-    chk = incremental._all_checked(spark, sf0001)["weather"]
+    chk = incremental.all_checked(spark, sf0001)["weather"]
     expected = {r.source_file: r.inserted_records for r in incremental.batch_counters_of(chk, WEATHER).collect()}
     logged = {r.source_file: r.inserted_records for r in log.where("dataset_name = 'weather'").collect()}
     assert logged == expected
@@ -70,7 +69,7 @@ def test_corrected_weather_refreshes_its_month(spark, sf0001):
     assert (hour.year, hour.month) in out["results"]["weather"].months
     refreshed = lh.gold_table(spark, lake)
     assert refreshed.where(F.col("pickup_hour") == F.lit(hour)).select(F.min("temp")).first()[0] == 99.5
-    full = lh._gold_from_silver(spark, lake)
+    full = lh.gold_from_silver(spark, lake)
     assert_same_rows(_rows(refreshed, storage_jobs.GOLD_COLUMNS), _rows(full, storage_jobs.GOLD_COLUMNS))
 
 
@@ -86,9 +85,9 @@ def test_replace_months_clears_an_emptied_month(spark, scratch):
 
 def test_pending_months_survive_until_refresh(spark, sf0001):
     lake = lh.Lakehouse.fresh(spark)
-    lh._write_pending(spark, lake, {(2024, 1)}, False)
-    assert lh._pending_months(spark, lake) == ({(2024, 1)}, False)
+    lh.writepending_months(spark, lake, {(2024, 1)}, False)
+    assert lh.pending_months(spark, lake) == ({(2024, 1)}, False)
     raws = {n: read_raw(spark, sf0001, n) for n in LOAD_ORDER}
     lh.run_pipeline(spark, lake, raws)
-    assert lh._pending_months(spark, lake) == (set(), False)
+    assert lh.pending_months(spark, lake) == (set(), False)
     assert read_table(spark, lake.product("daily_mobility")) is not None

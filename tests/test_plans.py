@@ -1,10 +1,8 @@
 """Physical plans: broadcast lookups, no Python in the hot path, partition pruning."""
 
-from pyspark.sql import functions as F
-
 from tripflow.plans import analytics, lakehouse as lh
 from tripflow.plans.layers import gold_trips
-from tripflow.contracts import CONTRACTS, LOAD_ORDER
+from tripflow.contracts import LOAD_ORDER
 from tripflow.sources.raw import read_raw
 
 

@@ -23,7 +23,6 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.contracts import AIR_QUALITY, WEATHER
 from tripflow.functions.time import hour_start
 from tripflow.operators.enrich import CITY_COUNTIES, CITY_STATE
 from tripflow.operators.joins import bounded_broadcast

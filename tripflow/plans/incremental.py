@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.contracts import AIR_QUALITY, CONTRACTS, TAXI_TRIPS, TAXI_ZONES, WEATHER, DatasetContract
+from tripflow.contracts import CONTRACTS, TAXI_TRIPS, DatasetContract
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.operators.keys import first_per_key
 from tripflow.operators.validate import valid_rows
@@ -124,7 +124,7 @@ def affected_months_of(
     )
 
 
-def _all_checked(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def all_checked(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     zones = layers.stored_zones(spark, data_dir)
     return {
         "taxi_zones": layers.checked_zones(spark, data_dir),
@@ -135,13 +135,13 @@ def _all_checked(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def ingest_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    chk = _all_checked(spark, data_dir)
+    chk = all_checked(spark, data_dir)
     parts = [batch_counters_of(chk[name], CONTRACTS[name]) for name in chk]
     return reduce(DataFrame.unionByName, parts)
 
 
 def affected_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    chk = _all_checked(spark, data_dir)
+    chk = all_checked(spark, data_dir)
     parts = [affected_months_of(chk[n], CONTRACTS[n]) for n in ("weather", "air_quality", "taxi_trips")]
     return reduce(DataFrame.unionByName, parts)
 
@@ -236,7 +236,7 @@ def split_by_ledger(checked: DataFrame, ledger: DataFrame, dataset_name: str) ->
     )
 
 
-def _trip_resume_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def trip_resume_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     chk = layers.checked_trips(spark, data_dir)
     ledger = read_raw(spark, data_dir, "ingest_ledger")
     done, new = split_by_ledger(chk, ledger, "taxi_trips")
@@ -255,7 +255,7 @@ def unseen_records_of(new_valid: DataFrame, store: DataFrame, key: str = "_recor
 
 
 def unseen_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, new = _trip_resume_inputs(spark, data_dir)
+    store, new = trip_resume_inputs(spark, data_dir)
     return unseen_records_of(new, store).select(*TAXI_TRIPS.stored_columns)
 
 
@@ -270,7 +270,7 @@ def past_high_water_of(new_valid: DataFrame, store: DataFrame, column: str = "tp
 
 
 def new_trips_past_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, new = _trip_resume_inputs(spark, data_dir)
+    store, new = trip_resume_inputs(spark, data_dir)
     return past_high_water_of(new, store).select(*TAXI_TRIPS.stored_columns)
 
 
@@ -280,5 +280,5 @@ def resume_inserts_of(new_valid: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def resume_trip_ingest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, new = _trip_resume_inputs(spark, data_dir)
+    store, new = trip_resume_inputs(spark, data_dir)
     return resume_inserts_of(new, store).select(*TAXI_TRIPS.stored_columns)

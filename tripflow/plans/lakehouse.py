@@ -371,7 +371,7 @@ def stored_table(spark: SparkSession, lake: Lakehouse, name: str) -> DataFrame:
 # --------------------------------------------------------------------- gold
 
 
-def _gold_from_silver(spark: SparkSession, lake: Lakehouse, months=None) -> DataFrame:
+def gold_from_silver(spark: SparkSession, lake: Lakehouse, months=None) -> DataFrame:
     """Gold rows from the silver tables, for all months or only the named ones.
 
     A trip's pickup hour lies in its own month, so the trips and the
@@ -406,10 +406,10 @@ def refresh_gold(spark: SparkSession, lake: Lakehouse, months=(), full_refresh:
     started = time.time()
     months = set(months)
     if full_refresh or read_table(spark, lake.gold) is None:
-        overwrite(_gold_from_silver(spark, lake), lake.gold, ["year", "month"])
+        overwrite(gold_from_silver(spark, lake), lake.gold, ["year", "month"])
         mode = "full"
     elif months:
-        replace_months(_gold_from_silver(spark, lake, months), lake.gold, months)
+        replace_months(gold_from_silver(spark, lake, months), lake.gold, months)
         mode = "months"
     else:
         mode = "none"
@@ -421,6 +421,24 @@ def gold_table(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     return spark.read.parquet(lake.gold)
 
 
+def register_views(spark: SparkSession, lake: Lakehouse, prefix: str = "") -> list[str]:
+    """Expose the stored tables to SQL as temporary views; returns the view names.
+
+    Views: ``<prefix>silver_<dataset>``, ``<prefix>trips`` (gold) and
+    ``<prefix><product>`` for every summary table that exists.
+    """
+    names = []
+    tables = {f"silver_{n}": lake.silver(n) for n in LOAD_ORDER}
+    tables["trips"] = lake.gold
+    tables.update({n: lake.product(n) for n in PRODUCTS})
+    for name, path in tables.items():
+        df = read_table(spark, path)
+        if df is not None:
+            df.createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+    return names
+
+
 # ----------------------------------------------------------------- products
 
 
@@ -462,7 +480,7 @@ def refresh_products(
 # ----------------------------------------------------------------- pipeline
 
 
-def _pending_months(spark: SparkSession, lake: Lakehouse) -> tuple[set[tuple[int, int]], bool]:
+def pending_months(spark: SparkSession, lake: Lakehouse) -> tuple[set[tuple[int, int]], bool]:
     df = read_table(spark, lake.pending)
     if df is None:
         return set(), False
@@ -471,7 +489,7 @@ def _pending_months(spark: SparkSession, lake: Lakehouse) -> tuple[set[tuple[int
     return months, any(r["full_refresh"] for r in rows)
 
 
-def _write_pending(spark: SparkSession, lake: Lakehouse, months, full: bool) -> None:
+def writepending_months(spark: SparkSession, lake: Lakehouse, months, full: bool) -> None:
     rows = [(y, m, full) for y, m in sorted(months)]
     if full and not rows:
         rows = [(None, None, True)]
@@ -492,7 +510,7 @@ def run_pipeline(
     next run.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
-    months, full = _pending_months(spark, lake)
+    months, full = pending_months(spark, lake)
     results = {}
     for name in LOAD_ORDER:
         if name not in raws:
@@ -503,10 +521,10 @@ def run_pipeline(
         full = full or res.full_refresh
     if read_table(spark, lake.silver("taxi_trips")) is None:
         return {"run_id": run_id, "gold": "none", "products": [], "results": results}
-    _write_pending(spark, lake, months, full)
+    writepending_months(spark, lake, months, full)
     mode = refresh_gold(spark, lake, months, full)
     products = refresh_products(spark, lake, months, full or mode == "full") if mode != "none" else []
-    _write_pending(spark, lake, set(), False)
+    writepending_months(spark, lake, set(), False)
     return {"run_id": run_id, "gold": mode, "products": products, "results": results}
 
 

@@ -96,11 +96,11 @@ def refresh_gold_months(spark: SparkSession, data_dir: str) -> DataFrame:
             res = lh.ingest_dataset(spark, lake, CONTRACTS[name], raws[name], only_files=only)
             if read_table(spark, lake.silver("taxi_trips")) is None:
                 continue
-            lh._write_pending(spark, lake, res.months, res.full_refresh)
+            lh.writepending_months(spark, lake, res.months, res.full_refresh)
             mode = lh.refresh_gold(spark, lake, res.months, res.full_refresh)
             if mode != "none":
                 lh.refresh_products(spark, lake, res.months, mode == "full", products=("daily_mobility",))
-            lh._write_pending(spark, lake, set(), False)
+            lh.writepending_months(spark, lake, set(), False)
     return lh.gold_table(spark, lake).select(*GOLD_COLUMNS)
 
 
