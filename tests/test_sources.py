@@ -5,7 +5,7 @@ import os
 from tripflow.contracts import LOAD_ORDER, WEATHER
 from tripflow.operators.validate import check_batch, valid_rows
 from tripflow.plans import lakehouse as lh
-from tripflow.sources.raw import read_landing_folder, read_raw
+from tripflow.sources.raw import new_landing_files, read_landing_folder, read_raw
 
 
 def test_csv_files_align_by_header_name(spark, scratch):
@@ -28,6 +28,11 @@ def test_csv_files_align_by_header_name(spark, scratch):
     assert all(r.source_file.endswith(".csv") for r in rows.values())
     stored = valid_rows(check_batch(raw, WEATHER, null_rule_on_cleaned=True)).collect()
     assert {(r.hour, r.humidity) for r in stored} == {(3, None), (4, 77.0)}
+    files = [r.source_file for r in new_landing_files(spark, folder, None, "weather", "*.csv").collect()]
+    assert len(files) == 2
+    ledger = spark.createDataFrame([("weather", files[0])], "dataset_name string, file_path string")
+    left = [r.source_file for r in new_landing_files(spark, folder, ledger, "weather", "*.csv").collect()]
+    assert left == files[1:]
 
 
 def test_stored_tables_answer_sql(spark, sf0001):

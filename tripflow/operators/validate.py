@@ -209,25 +209,33 @@ def check_batch(
         markers.append((ref.column, marker))
 
     # Stage 6: rule names, year and month, final column order.
-    rules = []
+    broken: list[tuple[str, str]] = []  # (condition under which the rule fails, rule name)
     for s in specs:
         if s.type != "string" or not is_text(s.source):
-            rules.append(f"CASE WHEN {c_(s.name)} IS NOT NULL AND {_q(s.name)} IS NULL THEN 'cast:{s.name}' END")
+            broken.append((f"{c_(s.name)} IS NOT NULL AND {_q(s.name)} IS NULL", f"cast:{s.name}"))
     key_checks = [] if contract.generate_key else list(contract.key)
     names = {s.name for s in specs}
     for c in key_checks + [c for c in contract.not_null if c not in key_checks]:
         probe = c_(c) if (null_rule_on_cleaned and c in names) else _q(c)
-        rules.append(f"CASE WHEN {probe} IS NULL THEN 'not_null:{c}' END")
+        broken.append((f"{probe} IS NULL", f"not_null:{c}"))
     for c, (lo, hi) in contract.ranges.items():
         bad = []
         if lo is not None:
             bad.append(f"{_q(c)} < {lo}")
         if hi is not None:
             bad.append(f"NOT ({_q(c)} <= {hi})")
-        rules.append(f"CASE WHEN {_q(c)} IS NOT NULL AND ({' OR '.join(bad)}) THEN 'range:{c}' END")
+        broken.append((f"{_q(c)} IS NOT NULL AND ({' OR '.join(bad)})", f"range:{c}"))
     for column, marker in markers:
-        rules.append(f"CASE WHEN {_q(column)} IS NOT NULL AND {marker} IS NULL THEN 'reference:{column}' END")
-    failed = f"array_sort(array_distinct(filter(array({', '.join(rules)}), x -> x IS NOT NULL))) AS failed_rules"
+        broken.append((f"{_q(column)} IS NOT NULL AND {marker} IS NULL", f"reference:{column}"))
+    # The rule-name array is assembled only for rows that fail a rule; valid
+    # rows take the code-generated fast path and an empty array.
+    any_broken = " OR ".join(f"coalesce({cond}, false)" for cond, _ in broken) or "false"
+    rules = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for cond, name in broken)
+    failed = (
+        f"CASE WHEN {any_broken} "
+        f"THEN array_sort(array_distinct(filter(array({rules}), x -> x IS NOT NULL))) "
+        f"ELSE CAST(array() AS ARRAY<STRING>) END AS failed_rules"
+    )
     out = [_q(x) for x in contract.target_names]
     if contract.generate_key:
         out.append(_q(contract.key[0]))

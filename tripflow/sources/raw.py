@@ -87,6 +87,26 @@ def read_landing_folder(
     return out
 
 
+def new_landing_files(
+    spark: SparkSession, path: str, ledger: DataFrame | None, dataset_name: str, extension: str = "*"
+) -> DataFrame:
+    """Files below ``path`` (recursively, by extension) that the ledger does not list.
+
+    A file's identity is its path.  Only file metadata is read, never contents.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", extension)
+        .load(path)
+        .select(F.col("path").alias("source_file"), "length", "modificationTime")
+    )
+    if ledger is None:
+        return files
+    done = ledger.where(F.col("dataset_name") == dataset_name).select(F.col("file_path").alias("source_file"))
+    return files.join(done, "source_file", "left_anti")
+
+
 def landing_files(raw: DataFrame, dataset_name: str) -> DataFrame:
     """Distinct landing files of a raw table with their delivered row counts."""
     return raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("delivered_rows")).select(
