@@ -6,6 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tripflow.functions.numeric import rounded_mean
+from tripflow.functions.time import day_start
+from tripflow.operators.summaries import summarize_trips
 from tripflow.contracts import CONTRACTS, LOAD_ORDER, WEATHER
 from tripflow.operators.tables import read_table, replace_months
 from tripflow.plans import incremental, lakehouse as lh, layers, storage_jobs
@@ -71,6 +74,20 @@ def test_corrected_weather_refreshes_its_month(spark, sf0001):
     assert refreshed.where(F.col("pickup_hour") == F.lit(hour)).select(F.min("temp")).first()[0] == 99.5
     full = lh.gold_from_silver(spark, lake)
     assert_same_rows(_rows(refreshed, storage_jobs.GOLD_COLUMNS), _rows(full, storage_jobs.GOLD_COLUMNS))
+    # Summaries regrouped from the month-refreshed rollup equal direct aggregates of gold.
+    measures = ["total_trips", "avg_trip_distance", "avg_fare", "avg_passengers"]
+    stored_weather = spark.read.parquet(lake.product("weather_impact")).select(
+        "coco", *measures, "avg_temperature", "avg_humidity", "avg_precipitation"
+    )
+    direct = summarize_trips(
+        full.where(F.col("coco").isNotNull()),
+        ["coco"],
+        [rounded_mean("temp").alias("t"), rounded_mean("rhum").alias("h"), rounded_mean("prcp").alias("p")],
+    )
+    assert_same_rows(_rows(stored_weather), _rows(direct))
+    daily = spark.read.parquet(lake.product("daily_mobility")).select("day", *measures)
+    direct_daily = summarize_trips(full, [day_start("tpep_pickup_datetime").alias("day")])
+    assert_same_rows(_rows(daily), _rows(direct_daily))
 
 
 def test_replace_months_clears_an_emptied_month(spark, scratch):

@@ -46,6 +46,7 @@ from pyspark.sql.types import (
 
 from tripflow.contracts import CONTRACTS, LOAD_ORDER, TAXI_ZONES, DatasetContract
 from tripflow.operators.enrich import integrate_trips
+from tripflow.operators.summaries import trip_rollup
 from tripflow.operators.keys import first_per_key, latest_per_key
 from tripflow.operators.tables import (
     append,
@@ -450,30 +451,37 @@ def refresh_products(
     now: dt.datetime | None = None,
     products=tuple(PRODUCTS),
 ) -> list[str]:
-    """Refresh the summary tables named in ``products`` after a gold change.
+    """Refresh the trip rollup and the summary tables named in ``products``.
 
-    Daily mobility is replaced month by month (or whole on a full refresh or
-    first build); the other summaries are rebuilt whole.  Nothing happens
-    when gold did not change.
+    The rollup (exact sums and counts per day, zone, borough, weather code and
+    band) is rebuilt whole on a full refresh and otherwise only for the named
+    months; daily mobility is replaced for the same months, and the other
+    summaries are regrouped from the rollup, which is small whatever the trip
+    volume.  Nothing happens when gold did not change.
     """
     months = set(months)
     now = now or _now()
-    gold = gold_table(spark, lake)
+    rollup_path = lake.product("_trip_rollup")
     daily_path = lake.product("daily_mobility")
-    refreshed = []
-    if "daily_mobility" not in products:
-        pass
-    elif full_refresh or read_table(spark, daily_path) is None:
-        overwrite(PRODUCTS["daily_mobility"](gold, now), daily_path, ["year", "month"])
-        refreshed.append("daily_mobility")
+    first = read_table(spark, rollup_path) is None
+    if full_refresh or first:
+        overwrite(trip_rollup(gold_table(spark, lake)), rollup_path, ["year", "month"])
     elif months:
-        replace_months(PRODUCTS["daily_mobility"](gold.where(months_predicate(months)), now), daily_path, months)
+        replace_months(trip_rollup(gold_table(spark, lake).where(months_predicate(months))), rollup_path, months)
+    else:
+        return []
+    rollup = spark.read.parquet(rollup_path)
+    refreshed = []
+    if "daily_mobility" in products:
+        if full_refresh or first or read_table(spark, daily_path) is None:
+            overwrite(PRODUCTS["daily_mobility"](rollup, now), daily_path, ["year", "month"])
+        else:
+            replace_months(PRODUCTS["daily_mobility"](rollup.where(months_predicate(months)), now), daily_path, months)
         refreshed.append("daily_mobility")
-    if full_refresh or months:
-        for name, build in PRODUCTS.items():
-            if name != "daily_mobility" and name in products:
-                overwrite(build(gold, now), lake.product(name))
-                refreshed.append(name)
+    for name, build in PRODUCTS.items():
+        if name != "daily_mobility" and name in products:
+            overwrite(build(rollup, now), lake.product(name))
+            refreshed.append(name)
     return refreshed
 
 
