@@ -285,7 +285,9 @@ def history_of(features: DataFrame) -> DataFrame:
 
 def history_lookup_of(requests: DataFrame, features: DataFrame) -> DataFrame:
     """For each request, the demand history of its zone and hour of day."""
-    hist = history_of(features).where(F.col("pickup_zone").isNotNull())
+    # One row per (zone, hour of day): bounded by the zone list, so it is
+    # broadcast after a size check and the requests are never shuffled.
+    hist = bounded_broadcast(history_of(features).where(F.col("pickup_zone").isNotNull()))
     out = requests.select("request_id", "pickup_zone", "hour_of_day").join(
         hist, ["pickup_zone", "hour_of_day"], "left"
     )
