@@ -60,14 +60,18 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True
+) -> None:
     """Replace the partitions present in ``df`` and keep all others.
 
-    Rows are rebalanced by the partition columns first, so each partition is
-    written by a few tasks of advisory size instead of by every task.
+    With ``rebalance`` rows are first rebalanced by the partition columns, so
+    each partition is written by a few tasks of advisory size instead of by
+    every task.  Tables partitioned by landing file skip it: a task already
+    reads from one file.
     """
     (
-        df.hint("rebalance", *partition_by)
+        (df.hint("rebalance", *partition_by) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

@@ -239,12 +239,12 @@ def ingest_dataset(
 
         # Bronze: delivered rows, replaced per landing file on a retry.
         delivered = batch.select(*delivered_columns(batch, contract), "source_file")
-        overwrite_partitions(delivered, lake.bronze(name), ["source_file"])
+        overwrite_partitions(delivered, lake.bronze(name), ["source_file"], rebalance=False)
 
         staged = stage(checked, lake.staging(run_id, f"checked_{name}"))
 
         rejected = staged.where(F.size("failed_rules") > 0).select("_delivered.*", "source_file", "failed_rules")
-        overwrite_partitions(rejected, lake.rejected(name), ["source_file"])
+        overwrite_partitions(rejected, lake.rejected(name), ["source_file"], rebalance=False)
 
         old = read_table(spark, lake.silver(name))
         valid = valid_rows(staged)
