@@ -53,9 +53,7 @@ def duck(data_root):
 def test_query_matches_reference_sql(spark, sf001, duck, name):
     expected = duck.execute(all_reference_sql()[name]).fetchall()
     actual = [tuple(r) for r in JOBS[name](spark, sf001).collect()]
-    # Rounded averages can differ in the last place where DuckDB rounds the
-    # binary value and Spark the shortest decimal text.
-    assert_same_rows(actual, expected, tol=1e-9 if name not in ("weather_variation", "weather_variation_year") else 1e-2)
+    assert_same_rows(actual, expected, tol=1e-9)
 
 
 def test_zone_weather_counts_same_for_both_strategies(spark, sf001):

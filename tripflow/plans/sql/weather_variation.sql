@@ -7,7 +7,12 @@
            stddev_samp(a) AS sd
     FROM pairs GROUP BY 1
 )
-SELECT pickup_zone, distinct_weather_types, round(m, 2) AS baseline_avg_trips, round(lo, 2) AS min_weather_avg,
-       round(hi, 2) AS max_weather_avg, round(sd, 2) AS weather_stddev, round(sd / m, 4) AS weather_variation_score
+SELECT pickup_zone, distinct_weather_types,
+       -- Doubles are rounded through their shortest decimal text, halves away from zero.
+       CAST(round(CAST(CAST(m AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS baseline_avg_trips,
+       CAST(round(CAST(CAST(lo AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS min_weather_avg,
+       CAST(round(CAST(CAST(hi AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS max_weather_avg,
+       CAST(round(CAST(CAST(sd AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS weather_stddev,
+       CAST(round(CAST(CAST(sd / m AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS weather_variation_score
 FROM per_zone WHERE distinct_weather_types > 1
 ORDER BY weather_variation_score DESC NULLS LAST, pickup_zone
