@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import hour_start
-from tripflow.operators.joins import DEFAULT_BROADCAST_ROWS, within_rows
+from tripflow.operators.joins import DEFAULT_BROADCAST_ROWS, prepared_lookup, within_rows
 
 # Air-quality readings that describe the city: this state and its five counties.
 CITY_STATE = "New York"
@@ -95,8 +95,14 @@ def with_weather(
 def with_air_quality(
     trips: DataFrame, air_hourly: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
 ) -> DataFrame:
-    """Add the hourly city air-quality means of the pickup hour."""
-    lookup = _maybe_broadcast(air_hourly, within_rows(air_hourly, max_rows, bound))
+    """Add the hourly city air-quality means of the pickup hour.
+
+    The hourly series grows with the number of hours, not with readings;
+    when the raw readings alone do not prove it small, it is computed once
+    and counted before it is broadcast.
+    """
+    lookup, small = prepared_lookup(air_hourly, max_rows, bound)
+    lookup = _maybe_broadcast(lookup, small)
     return trips.join(lookup, F.col("pickup_hour") == F.col("air_quality_hour"), "left").drop("air_quality_hour")
 
 

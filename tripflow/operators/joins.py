@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import checkpoint_dir
+
 # Lookup tables with at most this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -31,3 +33,20 @@ def bounded_broadcast(
     join, with adaptive execution free to switch strategy at run time.
     """
     return F.broadcast(df) if within_rows(df, max_rows, bound) else df
+
+
+def prepared_lookup(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
+    """A lookup ready to join, and whether it is proven small enough to broadcast.
+
+    When ``bound`` proves the size, ``df`` is returned as it is.  Otherwise
+    ``df`` is computed once into the session's checkpoint folder (so counting
+    it and joining it do not compute it twice, and the join reads stored rows
+    if an executor is lost) and then counted.
+    """
+    if bound is not None and bound.limit(max_rows + 1).count() <= max_rows:
+        return df, True
+    checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return stored, stored.limit(max_rows + 1).count() <= max_rows
