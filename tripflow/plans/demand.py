@@ -305,8 +305,10 @@ def history_lookup_of(requests: DataFrame, features: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------- jobs
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand_features_of(gold_trips(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+def _features(spark: SparkSession, data_dir: str, cache: bool = False) -> DataFrame:
+    """The feature table; cached (spilling to disk) when a model makes several passes."""
+    features = demand_features_of(gold_trips(spark, data_dir))
+    return features.persist(StorageLevel.MEMORY_AND_DISK) if cache else features
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,14 +347,14 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on January-April, save and reload the model, predict the June test rows."""
-    features = _features(spark, data_dir)
+    features = _features(spark, data_dir, cache=True)
     model = _trained(spark, features)
     test = split_of(features).where(F.col("split") == "test")
     return predict(model, test).select("pickup_hour", "pu_location_id", "taxi_demand", "prediction")
 
 
 def evaluate_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = _features(spark, data_dir)
+    features = _features(spark, data_dir, cache=True)
     model = _trained(spark, features)
     held_out = split_of(features).where(F.col("split").isin("validation", "test"))
     return metrics_of(predict(model, held_out))
@@ -360,7 +362,7 @@ def evaluate_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_demand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request with the saved model (loaded from storage, not retrained here)."""
-    features = _features(spark, data_dir)
+    features = _features(spark, data_dir, cache=True)
     lake = Lakehouse.fresh(spark)
     path = os.path.join(lake.root, "models", "demand_forest")
     train_model(features).write().overwrite().save(path)
@@ -410,5 +412,8 @@ def compare_feature_sources_of(sources: dict[str, DataFrame]) -> DataFrame:
 
 def compare_feature_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_feature_sources_of(
-        {"stored": _features(spark, data_dir), "raw": demand_features_raw(spark, data_dir)}
+        {
+            "stored": _features(spark, data_dir, cache=True),
+            "raw": demand_features_raw(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK),
+        }
     )
