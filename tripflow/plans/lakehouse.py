@@ -383,12 +383,12 @@ def gold_from_silver(spark: SparkSession, lake: Lakehouse, months=None) -> DataF
     if months is not None:
         trips = trips.where(months_predicate(months))
         air = air.where(months_predicate(months))
-    return integrate_trips(
-        trips,
-        stored_table(spark, lake, "taxi_zones"),
-        stored_table(spark, lake, "weather"),
-        air,
-    )
+    zones = stored_table(spark, lake, "taxi_zones")
+    weather = stored_table(spark, lake, "weather")
+    # Each lookup has at most as many rows as the stored table it comes from;
+    # counting those stored tables proves the lookups small cheaply.
+    bounds = {"zones": zones, "weather": weather, "air": air}
+    return integrate_trips(trips, zones, weather, air, bounds=bounds)
 
 
 def _log_refresh(spark: SparkSession, lake: Lakehouse, table: str, mode: str, months, seconds: float) -> None:
