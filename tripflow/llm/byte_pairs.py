@@ -25,7 +25,7 @@ from tripflow.llm.staging import documents, staged
 from tripflow.llm.words import span_hashes, text_slices
 
 # Words merged once for all documents; the others are merged where they occur.
-SHARED_WORDS = 1 << 19
+SHARED_WORDS = 1 << 18
 # Merging takes a time that grows with the square of a word's length, so longer ones go to a heap-based routine.
 FOLD_BYTES = 200
 RANK_BUCKETS = 1 << 14
@@ -166,18 +166,23 @@ def _shared_words(docs: DataFrame, classes, ranks: Column) -> tuple[np.ndarray,
     frequent = counts.where(F.col("n") >= least) if words else counts
     if words > SHARED_WORDS and not least:
         frequent = counts.limit(0)
-    rows = frequent.repartition(frequent.sparkSession.sparkContext.defaultParallelism * 2).select("word", merged(F.col("word"), ranks).alias("ids")).toArrow()
-    found = rows["word"].combine_chunks()
-    ends = np.cumsum([0, *map(len, found.to_pylist())])
-    data = np.frombuffer(b"".join(found.to_pylist()), np.uint8)
-    hashes = span_hashes(data, ends[:-1], ends[1:])
+    spread = frequent.repartition(2 * frequent.sparkSession.sparkContext.defaultParallelism)
+    rows = spread.select("word", merged(F.col("word"), ranks).alias("ids")).mapInArrow(_hash_words, "hash long, ids array<int>").toArrow()
+    hashes = rows["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     ids = rows["ids"].combine_chunks()
-    lengths = np.diff(ids.offsets.to_numpy())[order]
-    begins = ids.offsets.to_numpy()[:-1][order]
-    flat = ids.flatten().to_numpy().astype(np.uint32)
+    offsets = ids.offsets.to_numpy()
+    begins, lengths = offsets[:-1][order], np.diff(offsets)[order]
     stops = np.concatenate([[0], np.cumsum(lengths)])
-    return hashes[order], stops, flat[np.repeat(begins - stops[:-1], lengths) + np.arange(stops[-1])]
+    return hashes[order], stops, ids.values.to_numpy().astype(np.uint32)[np.repeat(begins - stops[:-1], lengths) + np.arange(stops[-1])]
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch.column("word").to_pylist()
+        ends = np.cumsum([0, *map(len, words)])
+        hashes = span_hashes(np.frombuffer(b"".join(words), np.uint8), ends[:-1], ends[1:])
+        yield pa.record_batch({"hash": hashes.view(np.int64), "ids": batch.column("ids")})
 
 
 def _look_up(classes, shared):
