@@ -33,6 +33,7 @@ RANK_BUCKETS = 1 << 14
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _HOLE = np.uint32(1 << 31)
+_NO_RANK = 2**31 - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,32 +53,37 @@ def rank_literal(ranks: dict[bytes, int]) -> Column:
 def merged(word: Column, ranks: Column) -> Column:
     """Token ids of one word (binary): join the adjacent pair of the lowest rank until none has a rank."""
 
-    def rank(piece: Column) -> Column:
-        return F.get(ranks, F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1).cast("int"))[F.hex(piece)]
-
-    def between(cuts: Column, i: Column, pieces: int) -> Column:
-        start = F.get(cuts, i)
-        return F.substring(word, start + 1, F.get(cuts, i + pieces) - start)
+    def rank(start: Column, end: Column) -> Column:
+        piece = F.substring(word, start + 1, end - start)
+        return F.coalesce(F.get(ranks, F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1).cast("int"))[F.hex(piece)], F.lit(_NO_RANK))
 
+    # The state holds the offsets between tokens and the rank of each adjacent pair.
     def join_lowest(state: Column, _: Column) -> Column:
-        cuts = state["cuts"]
-        pairs = F.transform(F.slice(cuts, 1, F.size(cuts) - 2), lambda _c, i: F.struct(rank(between(cuts, i, 2)).alias("rank"), i.alias("i")))
-        best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
-        # The lambda's argument gives the lowest pair a name, so it is found once.
-        joined = F.transform(
-            F.array(best),
-            lambda b: F.struct(
-                F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda _c, i: i != b["i"] + 1)).alias("cuts"),
-                (b.isNull() | (F.size(cuts) <= 3)).alias("done"),
-            ),
-        )
-        return F.when(state["done"], state).otherwise(F.get(joined, F.lit(0)))
+        cuts, pairs = state["cuts"], state["pairs"]
+        lowest = F.array_min(pairs)
+
+        def joined(at: Column) -> Column:
+            cut = lambda k: F.get(cuts, (at + k).cast("int"))
+            none = F.slice(pairs, 1, 0)
+            left = F.when(at > 1, F.array(rank(cut(-2), cut(1)))).otherwise(none)
+            right = F.when(cut(2).isNotNull(), F.array(rank(cut(-1), cut(2)))).otherwise(none)
+            rest = lambda values, start: F.slice(values, start.cast("int"), F.size(values))
+            return F.struct(
+                F.concat(F.slice(cuts, 1, at.cast("int")), rest(cuts, at + 2)).alias("cuts"),
+                F.concat(F.slice(pairs, 1, F.greatest(at - 2, F.lit(0)).cast("int")), left, right, rest(pairs, at + 2)).alias("pairs"),
+            )
+
+        # The lambda's argument gives the lowest pair's place a name, so it is found once.
+        step = F.get(F.transform(F.array(F.array_position(pairs, lowest)), joined), F.lit(0))
+        return F.when(F.coalesce(lowest, F.lit(_NO_RANK)) == _NO_RANK, state).otherwise(step)
 
     length = F.octet_length(word)
-    start = F.struct(F.sequence(F.lit(0), length).alias("cuts"), (length < 2).alias("done"))
-    pieces = lambda s: F.transform(F.slice(s["cuts"], 1, F.size(s["cuts"]) - 1), lambda _c, i: rank(between(s["cuts"], i, 1)))
-    folded = F.aggregate(F.sequence(F.lit(1), F.greatest(length, F.lit(1))), start, join_lowest, pieces)
-    return F.when(rank(word).isNotNull(), F.array(rank(word))).otherwise(folded)
+    pairs = F.transform(F.slice(F.sequence(F.lit(0), length), 1, F.greatest(length - 1, F.lit(0))), lambda i: rank(i, i + 2))
+    start = F.struct(F.sequence(F.lit(0), length).alias("cuts"), pairs.alias("pairs"))
+    tokens = lambda s: F.transform(F.slice(s["cuts"], 1, F.size(s["cuts"]) - 1), lambda c, i: rank(c, F.get(s["cuts"], i + 1)))
+    folded = F.aggregate(F.sequence(F.lit(1), F.greatest(length, F.lit(1))), start, join_lowest, tokens)
+    whole = rank(F.lit(0), length)
+    return F.when(whole != _NO_RANK, F.array(whole)).otherwise(folded)
 
 
 def _character_classes() -> np.ndarray:
