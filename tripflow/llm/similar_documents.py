@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from tripflow.llm.components import components
 from tripflow.llm.staging import documents, staged
 from tripflow.llm.words import document_shingles
+from tripflow.operators.joins import bounded_broadcast
 
 # This many most frequent n-grams go last in the order; the order affects speed only.
 FREQUENT_NGRAMS = 1 << 18
 # N-grams are counted in windows of about this many before the shuffle.
 COUNT_WINDOW = 1 << 22
-SUFFIX_BINS = 64
+SUFFIX_BINS = 256
 
 
 def _count_ngrams(size: int):
@@ -88,7 +89,7 @@ def _profiles(size: int, percent: int, frequent):
                 else:
                     first = grams[:keep]
                 prefixes.append(first.view(np.int64))
-                spread = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=SUFFIX_BINS)
+                spread = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=SUFFIX_BINS)
                 bins.append(np.minimum(spread, 255).astype(np.uint8).tobytes())
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             flat = np.concatenate(prefixes) if prefixes else np.empty(0, np.int64)
@@ -207,19 +208,22 @@ def _class_components(docs: DataFrame, classes: DataFrame, size: int, percent: i
     shared = rows.groupBy("ngram").agg(F.count("*").alias("members")).where("members > 1")
     live = staged(rows.join(shared.select("ngram"), "ngram"), "shared-ngrams")
     members = staged(classes.join(live.select("cid").distinct(), "cid", "left_semi").drop("prefix"), "members")
-    # A doc_id may repeat with other texts, so the digest decides which text belongs to a class.
-    wanted = docs.join(members.select("doc_id").distinct(), docs.doc_id.eqNullSafe(members.doc_id), "left_semi")
-    packed = wanted.select("text").mapInArrow(_pack_sets(size), "digest binary, grams binary")
-    sets = staged(
-        packed.join(members.select("digest", "cid"), "digest").groupBy("cid").agg(F.any_value("grams").alias("grams")), "sets"
-    )
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("cid")).distinct()
+        wanted = staged(members.join(wanted, "cid", "left_semi").select("cid", "doc_id", "digest"), "compared-classes")
+        ids = bounded_broadcast(wanted.select("doc_id"))
+        texts = docs.join(ids, docs.doc_id.eqNullSafe(ids.doc_id), "left_semi")
+        packed = texts.select("text").mapInArrow(_pack_sets(size), "digest binary, grams binary")
+        # A doc_id may repeat with other texts, so the digest decides which text belongs to a class.
+        return staged(packed.join(wanted, "digest").groupBy("cid").agg(F.any_value("grams").alias("grams")), "sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         close = _pairs_with(pairs, members, ["n", "bins"]).where(
             100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
         )
-        close = close.mapInArrow(_suffix_filter(percent), "a long, b long")
-        return staged(_pairs_with(close, sets, ["grams"]).mapInArrow(_verify(percent), "a long, b long"), "similar-pairs")
+        close = staged(close.mapInArrow(_suffix_filter(percent), "a long, b long"), "close-pairs")
+        return staged(_pairs_with(close, sets_of(close), ["grams"]).mapInArrow(_verify(percent), "a long, b long"), "similar-pairs")
 
     labels = members.select("cid", F.col("cid").alias("component"))
     left, round_no = None, 0
