@@ -102,7 +102,7 @@ def test_replace_months_clears_an_emptied_month(spark, scratch):
 
 def test_pending_months_survive_until_refresh(spark, sf0001):
     lake = lh.Lakehouse.fresh(spark)
-    lh.writepending_months(spark, lake, {(2024, 1)}, False)
+    lh.add_pending_months(spark, lake, {(2024, 1)}, False)
     assert lh.pending_months(spark, lake) == ({(2024, 1)}, False)
     raws = {n: read_raw(spark, sf0001, n) for n in LOAD_ORDER}
     lh.run_pipeline(spark, lake, raws)

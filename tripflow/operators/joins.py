@@ -19,9 +19,9 @@ def within_rows(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: Da
     counted first because counting a plain scan is cheap; ``df`` itself is
     counted only when that bound is not tight enough.
     """
-    if bound is not None and bound.limit(max_rows + 1).count() <= max_rows:
+    if bound is not None and bound.count() <= max_rows:
         return True
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(
@@ -45,8 +45,8 @@ def prepared_lookup(
     it and joining it do not compute it twice, and the join reads stored rows
     if an executor is lost) and then counted.
     """
-    if bound is not None and bound.limit(max_rows + 1).count() <= max_rows:
+    if bound is not None and bound.count() <= max_rows:
         return df, True
     checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    return stored, stored.limit(max_rows + 1).count() <= max_rows
+    return stored, stored.count() <= max_rows

@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# The single partition of a table kept by ``replace_table``.
+WHOLE = "_whole"
+
+
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is none yet.
 
@@ -25,7 +29,7 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     such as bronze); stored tables keep one schema and skip that pass.
     """
     try:
-        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path).drop(WHOLE)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
@@ -60,6 +64,16 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     w.parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace an unpartitioned table, keeping its old rows until the new ones are written.
+
+    A plain overwrite deletes first, so a failed write would lose the table.
+    Here all rows are one partition, which Spark swaps when the write is
+    complete.  ``df`` must have rows; read the table with ``read_table``.
+    """
+    overwrite_partitions(df.withColumn(WHOLE, F.lit(0)), path, [WHOLE], rebalance=False)
+
+
 def overwrite_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True
 ) -> None:

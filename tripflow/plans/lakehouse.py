@@ -56,6 +56,7 @@ from tripflow.operators.tables import (
     read_table,
     replace_months,
     stage,
+    replace_table,
 )
 from tripflow.operators.validate import delivered_columns, valid_rows
 from tripflow.plans import layers
@@ -174,6 +175,11 @@ def _stored_keys(old: DataFrame | None, contract: DatasetContract) -> DataFrame
     return old.select(*contract.key)
 
 
+def _by_file(rows: DataFrame) -> DataFrame:
+    """Rows with a short key of their landing file, whose path may be too long for a folder name."""
+    return rows.withColumn("file_key", F.hex(F.xxhash64("source_file")))
+
+
 def ingest_dataset(
     spark: SparkSession,
     lake: Lakehouse,
@@ -239,12 +245,12 @@ def ingest_dataset(
 
         # Bronze: delivered rows, replaced per landing file on a retry.
         delivered = batch.select(*delivered_columns(batch, contract), "source_file")
-        overwrite_partitions(delivered, lake.bronze(name), ["source_file"], rebalance=False)
+        overwrite_partitions(_by_file(delivered), lake.bronze(name), ["file_key"], rebalance=False)
 
         staged = stage(checked, lake.staging(run_id, f"checked_{name}"))
 
         rejected = staged.where(F.size("failed_rules") > 0).select("_delivered.*", "source_file", "failed_rules")
-        overwrite_partitions(rejected, lake.rejected(name), ["source_file"], rebalance=False)
+        overwrite_partitions(_by_file(rejected), lake.rejected(name), ["file_key"], rebalance=False)
 
         old = read_table(spark, lake.silver(name))
         valid = valid_rows(staged)
@@ -264,10 +270,12 @@ def ingest_dataset(
         else:
             merge = latest_per_key if contract.update_existing else first_per_key
             latest = merge(valid, contract.key).select(*contract.stored_columns)
-        result.inserted_path = merge_into_silver(spark, lake, contract, latest, old, run_id)
-
         if name == TAXI_ZONES.name:
             result.full_refresh = any(r["inserted_records"] + r["updated_records"] > 0 for r in counters)
+        # Noted before the stored table changes, so a failure from here on, in
+        # this dataset or a later one, cannot leave gold stale.
+        add_pending_months(spark, lake, result.months, result.full_refresh)
+        result.inserted_path = merge_into_silver(spark, lake, contract, latest, old, run_id)
     except Exception as e:
         _log_rows(
             spark,
@@ -336,7 +344,10 @@ def merge_into_silver(
     inserted_path = lake.staging(run_id, f"inserted_{contract.name}")
     if old is None and read_table(spark, path) is None:
         new_rows = stage(latest, inserted_path)
-        overwrite(new_rows, path, parts)
+        if parts or new_rows.isEmpty():
+            overwrite(new_rows, path, parts)
+        else:
+            replace_table(new_rows, path)
         return inserted_path
     if old is None:
         old = read_table(spark, path).limit(0)
@@ -357,7 +368,7 @@ def merge_into_silver(
     else:
         kept = old.join(latest.select(*key), key, "left_anti")
         merged = stage(kept.unionByName(latest), lake.staging(run_id, f"merged_{contract.name}"))
-        overwrite(merged, path)
+        replace_table(merged, path)
     return inserted_path
 
 
@@ -497,11 +508,18 @@ def pending_months(spark: SparkSession, lake: Lakehouse) -> tuple[set[tuple[int,
     return months, any(r["full_refresh"] for r in rows)
 
 
-def writepending_months(spark: SparkSession, lake: Lakehouse, months, full: bool) -> None:
+def add_pending_months(spark: SparkSession, lake: Lakehouse, months, full: bool) -> None:
+    """Note months, or a full rebuild, that gold needs beside those already noted."""
     rows = [(y, m, full) for y, m in sorted(months)]
     if full and not rows:
         rows = [(None, None, True)]
-    overwrite(spark.createDataFrame(rows, PENDING_SCHEMA), lake.pending)
+    if rows:
+        append(spark.createDataFrame(rows, PENDING_SCHEMA), lake.pending)
+
+
+def clear_pending_months(spark: SparkSession, lake: Lakehouse) -> None:
+    """Gold is up to date: nothing is owed."""
+    overwrite(spark.createDataFrame([], PENDING_SCHEMA), lake.pending)
 
 
 def run_pipeline(
@@ -513,26 +531,22 @@ def run_pipeline(
 ) -> dict:
     """Ingest every dataset (parents first), refresh gold, then the products.
 
-    Months owed to gold are written to ``pending_gold_months`` before the
-    refresh and cleared after it, so a crash in between is repaired by the
-    next run.
+    Every ingestion notes the months it changes in ``pending_gold_months``
+    before it changes them, and they are cleared once gold and the products
+    are refreshed, so the next run repairs what a failure left behind.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
-    months, full = pending_months(spark, lake)
     results = {}
     for name in LOAD_ORDER:
         if name not in raws:
             continue
-        res = ingest_dataset(spark, lake, CONTRACTS[name], raws[name], run_id=run_id)
-        results[name] = res
-        months |= res.months
-        full = full or res.full_refresh
+        results[name] = ingest_dataset(spark, lake, CONTRACTS[name], raws[name], run_id=run_id)
     if read_table(spark, lake.silver("taxi_trips")) is None:
         return {"run_id": run_id, "gold": "none", "products": [], "results": results}
-    writepending_months(spark, lake, months, full)
+    months, full = pending_months(spark, lake)
     mode = refresh_gold(spark, lake, months, full)
     products = refresh_products(spark, lake, months, full or mode == "full") if mode != "none" else []
-    writepending_months(spark, lake, set(), False)
+    clear_pending_months(spark, lake)
     return {"run_id": run_id, "gold": mode, "products": products, "results": results}
 
 

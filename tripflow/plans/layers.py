@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.contracts import AIR_QUALITY, TAXI_TRIPS, TAXI_ZONES, WEATHER, DatasetContract
 from tripflow.operators.enrich import integrate_trips
@@ -48,9 +49,12 @@ def stored_from_checked(chk: DataFrame, contract: DatasetContract) -> DataFrame:
         return latest_per_key(valid, contract.key).select(*contract.stored_columns)
     if contract.generate_key:
         # A content key is a hash of the stored data columns, so rows that share
-        # it are identical: a plain distinct is the de-duplication, and it runs
-        # as a code-generated hash aggregation with a map-side pre-aggregation.
-        return valid.select(*contract.stored_columns).distinct()
+        # it are identical and any of them will do.  Grouping by the key and the
+        # columns that queries filter on, not by all, lets Spark leave out of the
+        # shuffle what a query does not use.
+        keys = [c for c in contract.stored_columns if c in {*contract.key, *contract.partition_columns, "tpep_pickup_datetime"}]
+        others = [F.any_value(c).alias(c) for c in contract.stored_columns if c not in keys]
+        return valid.groupBy(*keys).agg(*others).select(*contract.stored_columns)
     return first_per_key(valid, contract.key).select(*contract.stored_columns)
 
 

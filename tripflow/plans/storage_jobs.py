@@ -96,11 +96,11 @@ def refresh_gold_months(spark: SparkSession, data_dir: str) -> DataFrame:
             res = lh.ingest_dataset(spark, lake, CONTRACTS[name], raws[name], only_files=only)
             if read_table(spark, lake.silver("taxi_trips")) is None:
                 continue
-            lh.writepending_months(spark, lake, res.months, res.full_refresh)
-            mode = lh.refresh_gold(spark, lake, res.months, res.full_refresh)
+            months, full = lh.pending_months(spark, lake)
+            mode = lh.refresh_gold(spark, lake, months, full)
             if mode != "none":
-                lh.refresh_products(spark, lake, res.months, mode == "full", products=("daily_mobility",))
-            lh.writepending_months(spark, lake, set(), False)
+                lh.refresh_products(spark, lake, months, mode == "full", products=("daily_mobility",))
+            lh.clear_pending_months(spark, lake)
     return lh.gold_table(spark, lake).select(*GOLD_COLUMNS)
 
 

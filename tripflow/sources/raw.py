@@ -9,8 +9,9 @@ library reads them either from a Parquet table that already has that column
 from __future__ import annotations
 
 import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +20,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def _file_path() -> Column:
+    """The landing file of a row, as file listings spell it (the metadata column escapes blanks and the like)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_landing_folder(
     spark: SparkSession,
     path: str,
@@ -39,16 +45,9 @@ def read_landing_folder(
             .option("mergeSchema", "true")
             .parquet(path)
         )
-        return df.withColumn("source_file", F.col("_metadata.file_path"))
+        return df.withColumn("source_file", _file_path())
     if fmt != "csv":
         raise ValueError(f"Unsupported format: {fmt}")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .load(path)
-        .select("path")
-    )
     # The first line of each file is its header; files sharing a header are
     # read together.  Only the first split of each file is scanned, and only
     # (header, path) pairs reach the driver: one row per landing file.
@@ -58,18 +57,18 @@ def read_landing_folder(
         .text(path)
         .filter(F.col("_metadata.file_block_start") == 0)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            _file_path().alias("path"),
             "value",
             F.monotonically_increasing_id().alias("_line"),
         )
         .groupBy("path")
         .agg(F.min_by("value", "_line").alias("header"))
-        .join(files, "path", "left_semi")
         .collect()
     )
     groups: dict[str, list[str]] = {}
     for row in headers:
-        groups.setdefault(row["header"], []).append(row["path"])
+        # Readers take paths as patterns, so characters with a meaning there are escaped.
+        groups.setdefault(row["header"], []).append(re.sub(r"([\\\[\]{}*?])", r"\\\1", row["path"]))
     frames = []
     for paths in groups.values():
         frames.append(
@@ -77,7 +76,7 @@ def read_landing_folder(
             .option("delimiter", delimiter)
             .option("inferSchema", "false")
             .csv(paths)
-            .withColumn("source_file", F.col("_metadata.file_path"))
+            .withColumn("source_file", _file_path())
         )
     if not frames:
         raise ValueError(f"No files under {path}")
