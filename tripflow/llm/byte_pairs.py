@@ -14,7 +14,7 @@ import os
 import sys
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,11 @@ def merged(word: Column, ranks: Column) -> Column:
     return F.when(whole != _NO_RANK, F.array(whole)).otherwise(folded)
 
 
+def with_ranks(ranks: dict[bytes, int], expression: Callable[[Column], Column]) -> Column:
+    """``expression`` of the rank table, which then stands in the plan only once."""
+    return F.get(F.transform(F.array(rank_literal(ranks)), expression), F.lit(0))
+
+
 def _character_classes() -> np.ndarray:
     classes = np.full(sys.maxunicode + 1, _OTHER, dtype=np.uint8)
     for code in range(sys.maxunicode + 1):
@@ -158,7 +163,7 @@ def _count_words(classes):
     return count
 
 
-def _shared_words(docs: DataFrame, classes, ranks: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _shared_words(docs: DataFrame, classes, ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most frequent words: hashes in ascending order, where each one's ids begin, and the ids."""
     counts = staged(docs.select("text").mapInArrow(_count_words(classes), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     # The lowest count that leaves no more than SHARED_WORDS words.
@@ -173,7 +178,8 @@ def _shared_words(docs: DataFrame, classes, ranks: Column) -> tuple[np.ndarray,
     if words > SHARED_WORDS and not least:
         frequent = counts.limit(0)
     spread = frequent.repartition(2 * frequent.sparkSession.sparkContext.defaultParallelism)
-    rows = spread.select("word", merged(F.col("word"), ranks).alias("ids")).mapInArrow(_hash_words, "hash long, ids array<int>").toArrow()
+    ids = with_ranks(ranks, lambda table: merged(F.col("word"), table))
+    rows = spread.select("word", ids.alias("ids")).mapInArrow(_hash_words, "hash long, ids array<int>").toArrow()
     hashes = rows["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     ids = rows["ids"].combine_chunks()
@@ -258,12 +264,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     texts have no ids.  All other columns and all rows are kept.
     """
     sc = docs.sparkSession.sparkContext
-    literal, classes = rank_literal(ranks), sc.broadcast(_character_classes())
-    shared = sc.broadcast(_shared_words(docs, classes, literal))
+    classes = sc.broadcast(_character_classes())
+    shared = sc.broadcast(_shared_words(docs, classes, ranks))
     others = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields if f.name != "text")
     found = docs.mapInArrow(_look_up(classes, shared), others + "ids binary, others array<binary>")
-    fold = lambda w: F.when(F.octet_length(w) <= FOLD_BYTES, merged(w, literal))
-    return found.withColumn("merged", F.transform("others", fold)).mapInArrow(_fill_holes(sc.broadcast(ranks)), others + "ids binary")
+    fold = lambda table: F.transform("others", lambda w: F.when(F.octet_length(w) <= FOLD_BYTES, merged(w, table)))
+    return found.withColumn("merged", with_ranks(ranks, fold)).mapInArrow(_fill_holes(sc.broadcast(ranks)), others + "ids binary")
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
