@@ -3,7 +3,6 @@
 import collections
 import math
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tripflow.plans import demand
@@ -34,7 +33,7 @@ def test_split_boundaries(spark):
     assert [r.split for r in demand.split_of(df).collect()] == ["train", "validation", "test", "train"]
 
 
-def test_model_predictions_bounded_and_reload_identical(spark, sf001, scratch):
+def test_model_predictions_bounded_and_reload_identical(spark, sf001, scratch, monkeypatch):
     features = demand.demand_features(spark, sf001)
     model = demand.train_model(features)
     reloaded = demand.save_model(model, f"{scratch}/model")
@@ -50,7 +49,8 @@ def test_model_predictions_bounded_and_reload_identical(spark, sf001, scratch):
         assert 0 <= m.mae <= m.rmse and m.r2 <= 1
     # Requests with unseen or NULL zones are scored, none dropped.
     requests = read_raw(spark, sf001, "demand_requests")
-    scored = demand.predict(PipelineModel.load(f"{scratch}/model"), requests)
+    monkeypatch.setattr(demand, "train_model", None)  # a saved model needs no training
+    scored = demand.score_demand_requests(spark, sf001, f"{scratch}/model")
     assert scored.count() == requests.count()
     assert scored.where(F.col("prediction").isNull()).count() == 0
 

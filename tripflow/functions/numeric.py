@@ -27,6 +27,10 @@ def rounded_mean(c: str | Column, scale: int = 2) -> Column:
 
     The mean is taken in decimal arithmetic so that a mean that is exactly
     halfway in decimal (2.445) is not pushed below the half by binary
-    floating-point error.  NULL, NaN and infinite values are ignored.
+    floating-point error.  NULLs are ignored.  A group holding a value that no
+    decimal can take (NaN, infinite or very large) gets its plain double mean.
     """
-    return F.round(F.avg(_col(c).try_cast(EXACT_DECIMAL)), scale).cast("double")
+    value, exact = _col(c), _col(c).try_cast(EXACT_DECIMAL)
+    all_fit = F.count(value) == F.count(exact)
+    mean = F.when(all_fit, F.round(F.try_avg(exact), scale).cast("double"))
+    return F.coalesce(mean, F.round(F.avg(value.cast("double")), scale))

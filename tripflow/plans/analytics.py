@@ -224,6 +224,8 @@ def zone_weather_counts_of(
         F.dayofmonth(p).alias("_td"),
         F.hour(p).alias("_th"),
     )
+    # Counted before the joins, so that a busy zone sends a row per hour, not per trip.
+    t = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("trips"))
     joined = t.join(z, F.col("pu_location_id") == F.col("_zid"), "inner").join(
         w,
         (F.col("_ty") == F.col("_wy"))
@@ -232,7 +234,7 @@ def zone_weather_counts_of(
         & (F.col("_th") == F.col("_wh")),
         "inner",
     )
-    return joined.groupBy("zone", "coco").agg(F.count(F.lit(1)).alias("total_trips"))
+    return joined.groupBy("zone", "coco").agg(F.sum("trips").alias("total_trips"))
 
 
 def distinct_parameters_of(air: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def demand_features_raw_of(
         "source_file"
     )
 
-    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9])$"
     text = F.concat_ws(" ", "date_local", "time_local")
     parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 5)]
     a = (
@@ -223,7 +223,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def metrics_of(predictions: DataFrame) -> DataFrame:
-    """rows, RMSE, MAE and R-squared per split, in one aggregation pass each."""
+    """rows, RMSE, MAE and R-squared (NULL where demand is constant) per split, in one aggregation pass each."""
     err = F.col("label") - F.col("prediction")
     per_split = predictions.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -239,7 +239,7 @@ def metrics_of(predictions: DataFrame) -> DataFrame:
         "rows",
         F.sqrt(F.col("_sse") / n).alias("rmse"),
         (F.col("_sae") / n).alias("mae"),
-        (F.lit(1.0) - F.col("_sse") / sst).alias("r2"),
+        (F.lit(1.0) - F.try_divide("_sse", sst)).alias("r2"),
     )
 
 
@@ -360,13 +360,13 @@ def evaluate_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_of(predict(model, held_out))
 
 
-def score_demand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every request with the saved model (loaded from storage, not retrained here)."""
-    features = _features(spark, data_dir, cache=True)
-    lake = Lakehouse.fresh(spark)
-    path = os.path.join(lake.root, "models", "demand_forest")
-    train_model(features).write().overwrite().save(path)
-    model = PipelineModel.load(path)
+def score_demand_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every request with the model saved at ``model_path``.
+
+    Nothing is trained when a path is given.  Without one there is no model
+    yet, so one is trained and saved first, as the training job does.
+    """
+    model = PipelineModel.load(model_path) if model_path else _trained(spark, _features(spark, data_dir, cache=True))
     requests = read_raw(spark, data_dir, "demand_requests")
     return predict(model, requests).select("request_id", "prediction")
 

@@ -134,7 +134,8 @@ def all_checked(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def ingest_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters of every landing file of every dataset."""
     chk = all_checked(spark, data_dir)
     parts = [batch_counters_of(chk[name], CONTRACTS[name]) for name in chk]
     return reduce(DataFrame.unionByName, parts)

@@ -58,7 +58,7 @@ from tripflow.operators.tables import (
     stage,
     replace_table,
 )
-from tripflow.operators.validate import delivered_columns, valid_rows
+from tripflow.operators.validate import delivered_columns, rejected_rows, valid_rows
 from tripflow.plans import layers
 from tripflow.plans.incremental import affected_months_of, batch_counters_of, done_files
 from tripflow.plans.products import PRODUCTS
@@ -180,6 +180,33 @@ def _by_file(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_key", F.hex(F.xxhash64("source_file")))
 
 
+def store_rejects(lake: Lakehouse, name: str, checked: DataFrame) -> DataFrame:
+    """Add the rejected rows of some landing files to the dataset's rejected table; returns the table.
+
+    Rows stored before for the same files are replaced, so a retry repeats none.
+    """
+    rejected = rejected_rows(checked)
+    overwrite_partitions(_by_file(rejected), lake.rejected(name), ["file_key"], rebalance=False)
+    # Without rejects there is no file to read the columns from.
+    return checked.sparkSession.read.schema(rejected.schema).parquet(lake.rejected(name))
+
+
+def log_counters(lake: Lakehouse, counters: DataFrame, seconds: float) -> None:
+    """Append the counters of landing files to the run log as one successful run."""
+    versions = F.create_map(*[F.lit(v) for c in CONTRACTS.values() for v in (c.name, c.schema_version)])
+    logged = counters.withColumns(
+        {
+            "schema_version": versions[F.col("dataset_name")],
+            "execution_time_seconds": F.lit(seconds),
+            "status": F.lit("success"),
+            "error_message": F.lit(None),
+            "ingestion_timestamp": F.lit(_now().isoformat(sep=" ")),
+            "run_id": F.lit(uuid.uuid4().hex),
+        }
+    )
+    append(logged.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG_SCHEMA.fields]), lake.run_log)
+
+
 def ingest_dataset(
     spark: SparkSession,
     lake: Lakehouse,
@@ -249,8 +276,7 @@ def ingest_dataset(
 
         staged = stage(checked, lake.staging(run_id, f"checked_{name}"))
 
-        rejected = staged.where(F.size("failed_rules") > 0).select("_delivered.*", "source_file", "failed_rules")
-        overwrite_partitions(_by_file(rejected), lake.rejected(name), ["file_key"], rebalance=False)
+        store_rejects(lake, name, staged)
 
         old = read_table(spark, lake.silver(name))
         valid = valid_rows(staged)

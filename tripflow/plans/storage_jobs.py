@@ -7,6 +7,8 @@ returns the stored result read back from Parquet.
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tripflow.contracts import CONTRACTS, LOAD_ORDER, TAXI_TRIPS
 from tripflow.operators.enrich import GOLD_EXTRA_COLUMNS
-from tripflow.operators.tables import read_table
+from tripflow.operators.tables import overwrite, read_table, stage
 from tripflow.plans import lakehouse as lh
+from tripflow.plans.incremental import all_batch_counters
 from tripflow.plans.products import (
     build_air_quality_impact,
     build_borough_mobility,
@@ -27,12 +30,20 @@ from tripflow.plans.products import (
 )
 from tripflow.plans.layers import gold_trips, stored_air
 from tripflow.operators.enrich import hourly_air_quality as hourly_air_quality_of
-from tripflow.operators.tables import overwrite
 from tripflow.sources.raw import read_raw
 
 GOLD_COLUMNS = TAXI_TRIPS.stored_columns + list(GOLD_EXTRA_COLUMNS)
 
 
+def ingest_batch_counters(spark: SparkSession, data_dir: str, lake: lh.Lakehouse | None = None) -> DataFrame:
+    """Counters of every landing file, which are also appended to the run log of ``lake`` (a new one by default)."""
+    lake = lake or lh.Lakehouse.fresh(spark)
+    started = time.time()
+    counters = stage(all_batch_counters(spark, data_dir), lake.staging(uuid.uuid4().hex, "counters"))
+    lh.log_counters(lake, counters, time.time() - started)
+    return counters
+
+
 def _raws(spark: SparkSession, data_dir: str, names=LOAD_ORDER) -> dict[str, DataFrame]:
     return {n: read_raw(spark, data_dir, n) for n in names}
 
