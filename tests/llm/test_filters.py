@@ -6,7 +6,7 @@ from collections import Counter
 
 from tests.llm.corpus import SCHEMA, odd_rows, sentence, words
 from tripflow.llm.decontaminate import benchmark_passages
-from tripflow.llm.licences import file_licences
+from tripflow.llm.licences import TEXTS, file_licences
 from tripflow.llm.secrets import candidates, find_secrets
 from tripflow.llm.shards import shuffled_shards
 from tripflow.llm.toxicity import toxicity_scores
@@ -94,3 +94,24 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     ]
     got = {r.doc_id: (r.licence, r.inherited_from) for r in file_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert got == {1: ("MIT", None), 2: ("GPL-3.0", "lib/a"), 3: ("GPL-3.0", None), 4: ("Apache-2.0", None), 5: (None, None), 6: (None, None)}
+
+
+def test_licence_texts_and_headers_are_compared_whole(spark):
+    text = lambda name: (TEXTS / f"{name}.txt").read_text()
+    untitled = text("MIT").split("\n", 1)[1].replace("(c)", "(c) 2020 Someone")
+    commented = "#!/bin/sh\n" + "".join(f"# {line}\n" for line in text("BSD-3-Clause").split("\n"))
+    code = "\n".join(f"{w} = {w}('license')" for w in words(300, 31))
+    prose = "\n\n".join(sentence(60, k) for k in range(40, 50))
+    rows = [
+        (1, "bsd/LICENSE", text("BSD-3-Clause").replace("(c)", "(c) 2020 Someone"), "BSD-3-Clause"),
+        (2, "bsd/code.txt", "no statement", "BSD-3-Clause"),
+        (3, "gpl/COPYING", text("GPL-2.0"), "GPL-2.0"),
+        (4, "mit/LICENSE", untitled, "MIT"),
+        (5, "run.sh", commented + code, "BSD-3-Clause"),
+        (6, "main.c", "/* Copyright 2020 Someone. All rights reserved.\n" + text("Apache-2.0.notice") + "*/\n" + code, "Apache-2.0"),
+        (7, "README", prose + "\n\n" + untitled + "\n\n" + prose, "MIT"),
+        (8, "essay", "The driver lost the license to the road, and of the rest of it nothing is known to the writer.", None),
+        *((k, "page", "text\nAll rights reserved.", "proprietary") for k in range(20, 60)),
+    ]
+    files = spark.createDataFrame([r[:3] for r in rows], "doc_id long, path string, text string")
+    assert {r.doc_id: r.licence for r in file_licences(files).collect()} == {r[0]: r[3] for r in rows}
