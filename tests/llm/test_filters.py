@@ -77,12 +77,29 @@ def test_secrets_learn_from_labelled_findings(spark):
     docs = spark.createDataFrame(rows, "doc_id long, path string, text string")
     found = candidates(docs)
     assert found.count() == 200
-    labelled = found.where("doc_id < 100").selectExpr("doc_id", "position", "cast(doc_id % 2 as int) AS is_secret")
+    labelled = found.where("doc_id < 100").selectExpr("doc_id", "position", "place", "cast(doc_id % 2 as int) AS is_secret")
     got = find_secrets(docs, labelled).where("doc_id >= 100").collect()
     assert len(got) == 100 and all(g.is_secret == g.doc_id % 2 for g in got)
     assert find_secrets(docs, labelled.limit(0)).where("is_secret = 1").count() == 200
 
 
+def test_every_run_of_a_word_is_a_candidate(spark):
+    """The keys are made up for the test and open nothing."""
+    r = random.Random(6)
+    key = lambda n: "".join(r.choice("0123456789abcdef") for _ in range(n))
+    url = "https://api.example.com/v1/accounts/settings?token=abcd1234efgh5678ijkl9012"
+    pairs = {k: (key(40), key(20)) for k in range(2, 202)}
+    rows = [(1, None, f"see {url} or onlylettersandnodigits,1"), *((k, None, f'{{"secret":"{a}","build":"{b}"}}') for k, (a, b) in pairs.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    found = candidates(docs)
+    got = {(f.doc_id, f.position, f.place): f.value for f in found.collect()}
+    want = {(1, 1, 0): "com/v1/accounts/settings", (1, 1, 1): "token=abcd1234efgh5678ijkl9012"}
+    assert got == want | {(k, 0, i): v for k, both in pairs.items() for i, v in enumerate(both)}
+    labelled = found.where("doc_id between 2 and 100").selectExpr("doc_id", "position", "place", "cast(place = 0 as int) AS is_secret")
+    scored = find_secrets(docs, labelled).where("doc_id > 100").collect()
+    assert len(scored) == 202 and sum(s.is_secret == (s.place == 0) for s in scored) >= 0.95 * len(scored)
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [
         (1, "lib/LICENSE", "Released under the MIT License."),

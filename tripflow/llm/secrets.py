@@ -1,7 +1,7 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-Every word that holds a long run of key characters with a digit is a
-candidate.  The forest sees its length, its mix of characters and how often
+Every long run of key characters with a digit is a candidate, also when a word
+holds several.  The forest sees its length, its mix of characters and how often
 that changes, how much of it common words cover, the path it was found at and
 the words around it, and learns from findings that were labelled before.
 """
@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.staging import staged
@@ -22,24 +22,23 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
 LABELLED_FINDINGS = 50_000
 DICTIONARY_WORDS = 200
 CONTEXT_WORDS = 3
+# What tells a finding from all others.
+FINDING = ["doc_id", "position", "place"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Possible secrets: ``doc_id``, ``path``, ``position`` (of the word), ``value`` and ``context`` (words around it)."""
+    """Possible secrets: ``doc_id``, ``path``, ``position`` (of the word), ``place`` (of the run within it), ``value`` and ``context`` (words around it)."""
     words = docs.select("doc_id", "path", F.split("text", r"\s+").alias("words"))
-    at = F.filter(
-        F.transform("words", lambda w, i: F.when((F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(CANDIDATE), i)), lambda i: i.isNotNull()
-    )
-    found = words.select("doc_id", "path", "words", F.explode(at).alias("position"))
     near = lambda first, n: F.slice("words", first, n)
-    before = near(F.greatest(F.col("position") - CONTEXT_WORDS + 1, F.lit(1)), F.least(F.col("position"), F.lit(CONTEXT_WORDS)))
-    return found.select(
-        "doc_id",
-        "path",
-        "position",
-        F.regexp_extract(F.get("words", "position"), CANDIDATE, 0).alias("value"),
-        F.transform(F.concat(before, near(F.col("position") + 2, F.lit(CONTEXT_WORDS))), F.lower).alias("context"),
-    )
+
+    def runs(word: Column, i: Column) -> Column:
+        before = near(F.greatest(i - CONTEXT_WORDS + 1, F.lit(1)), F.least(i, F.lit(CONTEXT_WORDS)))
+        context = F.transform(F.concat(before, near(i + 2, F.lit(CONTEXT_WORDS))), F.lower)
+        found = F.struct(i.alias("position"), context.alias("context"), F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("runs"))
+        return F.when((F.length(word) >= 16) & word.rlike("[0-9]") & word.rlike(CANDIDATE), found)
+
+    found = words.select("doc_id", "path", F.inline(F.filter(F.transform("words", runs), lambda r: r.isNotNull())))
+    return found.select("doc_id", "path", "position", F.posexplode("runs").alias("place", "value"), "context").where(F.col("value").rlike("[0-9]"))
 
 
 def _common_words(found: DataFrame) -> str:
@@ -66,10 +65,10 @@ def _features(found: DataFrame, dictionary: str) -> DataFrame:
 
 
 def train_filter(found: DataFrame, labelled: DataFrame, dictionary: str) -> PipelineModel:
-    """Fit the forest on findings with a label; ``labelled`` has ``doc_id``, ``position`` and ``is_secret`` (0 or 1)."""
-    known = labelled.where("is_secret is not null").groupBy("doc_id", "position").agg(F.max("is_secret").cast("double").alias("label"))
-    rows = _features(found.join(known, ["doc_id", "position"]), dictionary)
-    sample = rows.orderBy(F.xxhash64("doc_id", "position")).limit(LABELLED_FINDINGS)
+    """Fit the forest on findings with a label; ``labelled`` has ``doc_id``, ``position``, ``place`` and ``is_secret`` (0 or 1)."""
+    known = labelled.where("is_secret is not null").groupBy(*FINDING).agg(F.max("is_secret").cast("double").alias("label"))
+    rows = _features(found.join(known, FINDING), dictionary)
+    sample = rows.orderBy(F.xxhash64(*FINDING)).limit(LABELLED_FINDINGS)
     numbers = ["length", "digits", "upper", "hexadecimal", "transitions", "words_cover"]
     stages = [
         HashingTF(inputCol="context", outputCol="context_vector", numFeatures=128, binary=True),
@@ -83,15 +82,15 @@ def train_filter(found: DataFrame, labelled: DataFrame, dictionary: str) -> Pipe
 def find_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Score all candidates in ``docs`` (``doc_id``, ``path``, ``text``).
 
-    Returns ``doc_id``, ``path``, ``position``, ``value``, ``score`` and
-    ``is_secret``, one row per candidate.  Null and empty texts have none; a
+    Returns ``doc_id``, ``path``, ``position``, ``place``, ``value``, ``score``
+    and ``is_secret``, one row per candidate.  Null and empty texts have none; a
     null path counts as empty; repeated documents repeat their findings; other
     columns are ignored.  Without labelled findings of any candidate nothing
     can be told apart, so every candidate counts as a secret with score 1.
     """
     found = staged(candidates(docs), "secret-candidates")
-    columns = ["doc_id", "path", "position", "value"]
-    if found.join(labelled.where("is_secret is not null"), ["doc_id", "position"], "left_semi").isEmpty():
+    columns = ["doc_id", "path", "position", "place", "value"]
+    if found.join(labelled.where("is_secret is not null"), FINDING, "left_semi").isEmpty():
         return found.select(*columns, F.lit(1.0).alias("score"), F.lit(1).alias("is_secret"))
     dictionary = _common_words(found)
     scored = train_filter(found, labelled, dictionary).transform(_features(found, dictionary))
