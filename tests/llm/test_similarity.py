@@ -69,6 +69,21 @@ def test_no_similar_lines_stay_and_every_removed_line_has_an_earlier_one(spark,
     assert [got[k].removed_lines for k in range(1, 6)] == [0, 2, 0, 0, 2]
 
 
+def test_lines_edited_step_by_step_equal_brute_force(spark, scratch):
+    lines = []
+    for k in range(80):
+        line = words(60, 1000 + k)
+        for step in range(5):
+            line = line[: 9 + 10 * step] + [f"edit{k}x{step}"] + line[10 + 10 * step :]
+            lines.append(" ".join(line))
+    rows = [(k, line, "en") for k, line in enumerate(lines)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/docs")
+    sets = [shingles(line, 5) for line in lines]
+    want = {k for k in range(len(lines)) if any(similar(sets[k], sets[j], 80) for j in range(k))}
+    got = without_repeated_lines(spark.read.parquet(f"{scratch}/docs")).where("removed_lines = 1").collect()
+    assert len(want) == 320 and {r.doc_id for r in got} == want
+
+
 def test_exact_duplicates_keep_the_longest_original(spark):
     rows = [(1, "a b", ""), (2, "a  b", ""), (3, "ab", ""), (4, None, ""), (5, " ", ""), (None, "a\tb\n", ""), (6, "c", ""), (6, "c", "")]
     got = exact_duplicates(spark.createDataFrame(rows * 3, SCHEMA)).collect()
