@@ -4,11 +4,14 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+
 from tests.llm.corpus import SCHEMA, odd_rows, sentence, words
 from tripflow.llm.decontaminate import benchmark_passages
 from tripflow.llm.licences import TEXTS, file_licences
 from tripflow.llm.secrets import candidates, find_secrets
 from tripflow.llm.shards import shuffled_shards
+from tripflow.llm import toxicity
 from tripflow.llm.toxicity import toxicity_scores
 
 
@@ -48,6 +51,24 @@ def test_toxicity_of_held_out_documents(spark):
     assert all(r.predicted == 0 for r in scored if not r.text)
 
 
+def test_expressions_do_not_share_counts():
+    r = random.Random(8)
+    distinct = {"".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(50_000)}
+    hashes = [h for _, found, _ in toxicity._expressions(pa.array([" ".join(sorted(distinct))])) for h in found.tolist()]
+    assert len(hashes) == len(set(hashes)) == len(distinct)
+
+
+def test_toxicity_is_the_same_when_expressions_are_joined(spark, monkeypatch):
+    """The insult is an invented word."""
+    rows = [(k, " ".join([*words(20, k), *(["grumbolk"] * (k % 3 == 0))]), "en") for k in range(300)]
+    docs = spark.createDataFrame([*rows, rows[0], (-1, None, None), (-2, "", "en")], SCHEMA)
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id long, toxic int")
+    scores = lambda: sorted((r.doc_id, round(r.score, 6), r.predicted) for r in toxicity_scores(docs, labels).collect())
+    sent = scores()
+    monkeypatch.setattr(toxicity, "BROADCAST_EXPRESSIONS", 0)
+    assert scores() == sent and sum(p for _, _, p in sent) == 101
+
+
 def test_toxicity_without_labels_predicts_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.predicted for r in toxicity_scores(spark.createDataFrame(odd_rows(), SCHEMA), none).collect()} == {0}

@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.staging import documents
+from tripflow.llm.staging import documents, staged
 from tripflow.llm.words import BASE, text_slices
-from tripflow.operators.joins import bounded_broadcast
+from tripflow.operators.joins import bounded_broadcast, within_rows
 
 ORDER = 6
-# Expressions are told apart by this many bits of their hash, which bounds the model.
-BUCKET_BITS = 22
+# Up to this many clearly toxic expressions are sent to every task; more are joined.
+BROADCAST_EXPRESSIONS = 2_000_000
+# Bits of an expression's hash that are looked up first, as most expressions are not toxic.
+FILTER_BITS = 22
 DISCOUNT = 2.0
 SHARED_WEIGHT = 0.05
 # The toxic model must prefer an expression by this log-ratio for it to count.
@@ -38,7 +40,7 @@ _LETTERS[128:] = np.arange(128, 256)
 
 
 def _expressions(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Buckets of a column's expressions in slices: first row, buckets, and the row of each within the slice."""
+    """Hashes of a column's expressions in slices: first row, hashes, and the row of each within the slice."""
     for row, data, offsets in text_slices(texts):
         letters = _LETTERS[data]
         at = np.arange(len(letters))
@@ -47,7 +49,7 @@ def _expressions(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         begins = offsets[:-1][offsets[:-1] < len(letters)]
         word_start[begins] = np.maximum(word_start[begins], begins)
         word_start = np.maximum.accumulate(word_start)
-        ends = np.flatnonzero((at - word_start >= ORDER - 2) & (letters != 32) & (at >= ORDER - 1))
+        ends = np.flatnonzero((at - word_start >= ORDER - 2) & (letters != 32))
         hashes = np.zeros(len(ends), dtype=np.uint64)
         for back in range(ORDER - 1, -1, -1):
             before = letters[ends - back].astype(np.uint64)
@@ -55,58 +57,86 @@ def _expressions(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
                 # The byte before the word's first letter counts as a blank, also at a document's start.
                 before = np.where(ends - back < word_start[ends], np.uint64(32), before)
             hashes = hashes * BASE + before
-        hashes = ((hashes ^ (hashes >> np.uint64(31))) * BASE) >> np.uint64(64 - BUCKET_BITS)
-        yield row, hashes.astype(np.int64), np.searchsorted(offsets, ends, side="right") - 1
+        hashes = (hashes ^ (hashes >> np.uint64(31))) * BASE
+        yield row, hashes.view(np.int64), np.searchsorted(offsets, ends, side="right") - 1
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each class that hold an expression, summed over the task."""
-    counts = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int32)
+    """Documents of each class that hold an expression, summed over a slice of the texts."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        for row, buckets, owner in _expressions(batch.column("text")):
-            once = np.unique((owner << BUCKET_BITS) | buckets)
-            label = toxic[row + (once >> BUCKET_BITS)]
-            for c in (0, 1):
-                counts[c] += np.bincount(once[label == c] & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS).astype(np.int32)
-    used = np.flatnonzero(counts.any(axis=0))
-    for part in np.array_split(used, max(1, len(used) >> 16)):
-        yield pa.record_batch({"bucket": part, "ordinary": counts[0][part].astype(np.int64), "toxic": counts[1][part].astype(np.int64)})
+        for row, hashes, owner in _expressions(batch.column("text")):
+            order = np.lexsort((owner, hashes))
+            hashes, owner = hashes[order], owner[order]
+            again = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
+            once = np.flatnonzero(np.concatenate([np.ones(min(1, len(hashes)), dtype=bool), ~again]))
+            hashes, label = hashes[once], toxic[row + owner[once]]
+            starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(hashes)), dtype=bool), hashes[1:] != hashes[:-1]]))
+            if len(starts):
+                ordinary, bad = (np.add.reduceat((label == c).astype(np.int64), starts) for c in (0, 1))
+                yield pa.record_batch({"expression": hashes[starts], "ordinary": ordinary, "toxic": bad})
 
 
 def _excess(weights, columns: list[str]):
     """How much likelier the toxic model finds a text, per expression, beside the given columns."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, logs = weights.value
-        table = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
-        table[buckets] = logs
+        known, logs = weights.value
+        first_bits = lambda hashes: hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        possible = np.zeros(1 << FILTER_BITS, dtype=bool)
+        possible[first_bits(known)] = True
         for batch in batches:
             excess = np.zeros(batch.num_rows)
             for row, found, owner in _expressions(batch.column("text")):
                 n = int(owner[-1]) + 1 if len(owner) else 0
                 total = np.bincount(owner, minlength=n)
-                excess[row : row + n] = np.bincount(owner, weights=table[found], minlength=n) / np.maximum(total, 1)
+                maybe = np.flatnonzero(possible[first_bits(found)])
+                if len(maybe):
+                    at = np.minimum(np.searchsorted(known, found[maybe]), len(known) - 1)
+                    weight = np.where(known[at] == found[maybe], logs[at], 0.0)
+                    excess[row : row + n] = np.bincount(owner[maybe], weights=weight, minlength=n) / np.maximum(total, 1)
             yield batch.select(columns).append_column("excess", pa.array(excess))
 
     return score
 
 
-def _toxic_expressions(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets that the toxic model clearly prefers, and by which log-ratio."""
+def _keyed_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch.column("_text_key").to_numpy()
+        for row, hashes, owner in _expressions(batch.column("text")):
+            yield pa.record_batch({"_text_key": keys[row + owner], "expression": hashes})
+
+
+def _with_excess(docs: DataFrame, columns: list[str], expressions: DataFrame) -> DataFrame:
+    """The given columns of ``docs`` and ``excess``, by the clearly toxic ``expressions``."""
+    if within_rows(expressions, BROADCAST_EXPRESSIONS):
+        model = expressions.orderBy("expression").toArrow()
+        weights = docs.sparkSession.sparkContext.broadcast((model["expression"].to_numpy(), model["log"].to_numpy()))
+        schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns) + "excess double"
+        return docs.mapInArrow(_excess(weights, columns), schema)
+    # Equal texts share a key: their counts add up above and below the fraction alike.
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    found = keyed.select("_text_key", "text").mapInArrow(_keyed_expressions, "_text_key long, expression long")
+    weighed = found.groupBy("_text_key", "expression").count().join(expressions, "expression", "left")
+    excess = F.sum(F.col("count") * F.coalesce("log", F.lit(0.0))) / F.sum("count")
+    joined = keyed.join(weighed.groupBy("_text_key").agg(excess.alias("excess")), "_text_key", "left")
+    return joined.select(*columns, F.coalesce("excess", F.lit(0.0)).alias("excess"))
+
+
+def _toxic_expressions(training: DataFrame) -> DataFrame:
+    """Expressions that the toxic model clearly prefers (hashes), and by which log-ratio."""
     totals = training.agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
     if not totals.ordinary or not totals.toxic:
-        return np.empty(0, np.int64), np.empty(0, np.float32)
+        return training.sparkSession.createDataFrame([], "expression long, log double")
     counts = (
-        training.mapInArrow(_count, "bucket long, ordinary long, toxic long")
-        .groupBy("bucket")
+        training.mapInArrow(_count, "expression long, ordinary long, toxic long")
+        .groupBy("expression")
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     )
     shared = SHARED_WEIGHT * (F.col("ordinary") + F.col("toxic")) / (totals.ordinary + totals.toxic)
     likelihood = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / totals[c] + shared
     ratio = F.log(likelihood("toxic") / likelihood("ordinary"))
-    kept = counts.select("bucket", ratio.alias("log")).where(F.col("log") > CLEAR).toArrow()
-    return kept["bucket"].to_numpy(), kept["log"].to_numpy().astype(np.float32)
+    return staged(counts.select("expression", ratio.alias("log")).where(F.col("log") > CLEAR), "toxic-expressions")
 
 
 def _feature(excess: Column) -> Column:
@@ -156,15 +186,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     part = _learning_part()
     known = bounded_broadcast(known.where(part != 1), bound=labels)
     labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    sc = docs.sparkSession.sparkContext
-    half = sc.broadcast(_toxic_expressions(labelled.where(part == 0).select("text", "toxic")))
+    half = _toxic_expressions(labelled.where(part == 0).select("text", "toxic"))
     fitting = labelled.where(part == 2).select("text", "toxic")
-    slope, offset = _logistic(fitting.mapInArrow(_excess(half, ["toxic"]), "toxic int, excess double"))
-    expressions = sc.broadcast(_toxic_expressions(labelled.select("text", "toxic")))
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields) + "excess double"
-    scored = docs.mapInArrow(_excess(expressions, docs.columns), schema)
+    slope, offset = _logistic(_with_excess(fitting, ["toxic"], half))
+    expressions = _toxic_expressions(labelled.select("text", "toxic"))
+    scored = _with_excess(docs, docs.columns, expressions)
     score = 1 / (1 + F.exp(-(F.lit(slope) * _feature(F.col("excess")) + F.lit(offset))))
-    if not len(expressions.value[0]):
+    if expressions.isEmpty():
         score = F.lit(0.0)
     return (
         scored.withColumn("held_out", F.coalesce(part == 1, F.lit(False)))
