@@ -1,5 +1,6 @@
 """Round trips of token ids, and equality with the tokenizer libraries."""
 
+import hashlib
 import os
 
 import numpy as np
@@ -58,6 +59,15 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark):
     assert sorted((repr(r.doc_id), np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in got) == want
 
 
+def test_columns_named_like_those_used_inside_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some words", 5, [b"x"], "m"), (2, None, None, None, None)], "doc_id long, text string, ids int, others array<binary>, merged string")
+    found = byte_pairs.encoded_documents(docs).orderBy("doc_id").collect()
+    assert found[0].asDict().keys() == {"doc_id", "others", "merged", "ids", "ids_sha256", "decoded_sha256", "n_tokens"}
+    assert (found[0].others, found[0].merged, found[0].n_tokens, found[1].n_tokens) == ([b"x"], "m", 2, 0)
+    assert found[0].decoded_sha256 == hashlib.sha256(b"some words").hexdigest()
+    assert byte_pairs.encoded_documents(docs.limit(0)).count() == 0
+
+
 def test_token_files_hold_the_library_s_ids_in_order(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = odd_rows()

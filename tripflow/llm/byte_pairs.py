@@ -9,6 +9,7 @@ the words that it has besides.  Decoding concatenates the tokens' bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import os
 import sys
@@ -20,12 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.llm.staging import documents, staged
 from tripflow.llm.words import span_hashes, text_slices
 
 # Words merged once for all documents; the others are merged where they occur.
-SHARED_WORDS = 1 << 18
+SHARED_WORDS = 1 << 20
 # Merging takes a time that grows with the square of a word's length, so longer ones go to a heap-based routine.
 FOLD_BYTES = 200
 RANK_BUCKETS = 1 << 14
@@ -257,29 +259,7 @@ def _fill_holes(ranks_file):
     return fill
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Replace ``text`` by ``ids``, its token ids as little-endian unsigned 32-bit numbers.
-
-    ``ranks`` holds every single byte and the merged tokens.  Null and empty
-    texts have no ids.  All other columns and all rows are kept.
-    """
-    sc = docs.sparkSession.sparkContext
-    classes = sc.broadcast(_character_classes())
-    shared = sc.broadcast(_shared_words(docs, classes, ranks))
-    others = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields if f.name != "text")
-    found = docs.mapInArrow(_look_up(classes, shared), others + "ids binary, others array<binary>")
-    fold = lambda table: F.transform("others", lambda w: F.when(F.octet_length(w) <= FOLD_BYTES, merged(w, table)))
-    return found.withColumn("merged", with_ranks(ranks, fold)).mapInArrow(_fill_holes(sc.broadcast(ranks)), others + "ids binary")
-
-
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes of the tokens in ``ids`` one after another."""
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    table = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths))
-
+def _decode(table):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, starts, sizes = table.value
         for batch in batches:
@@ -292,22 +272,79 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 texts.append(data[at].tobytes())
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in encoded.schema.fields)
-    return encoded.mapInArrow(decode, schema + "decoded binary")
+    return decode
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sha256 = lambda column: [hashlib.sha256(v.as_buffer()).hexdigest() for v in batch.column(column)]
+        hashes = pa.array(sha256("decoded"), pa.string())
+        yield batch.drop_columns(["decoded"]).append_column("ids_sha256", pa.array(sha256("ids"), pa.string())).append_column("decoded_sha256", hashes)
+
+
+def _token_table(spark: SparkSession, ranks: dict[bytes, int]):
+    """The tokens' bytes end to end, and where each token begins and how long it is."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    return spark.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths))
+
+
+def _encoded(docs: DataFrame, ranks: dict[bytes, int], steps: list, added: str) -> DataFrame:
+    """``docs`` with the columns ``added`` for ``text``, after further ``steps`` on the batches with their ids."""
+    sc = docs.sparkSession.sparkContext
+    new = StructType.fromDDL(added)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ["text", *new.names]]
+    # The other columns travel in one, so their names can't clash with those used here.
+    # It has a filler in place of the text, as a struct can't be empty.
+    packed = docs.select(F.struct(*kept, F.lit(True).alias("text")).alias("kept"), "text")
+    classes = sc.broadcast(_character_classes())
+    shared = sc.broadcast(_shared_words(docs, classes, ranks))
+    known = StructType([packed.schema["kept"], *StructType.fromDDL("ids binary, others array<binary>")])
+    fold = lambda table: F.transform("others", lambda w: F.when(F.octet_length(w) <= FOLD_BYTES, merged(w, table)))
+    found = packed.mapInArrow(_look_up(classes, shared), known).withColumn("merged", with_ranks(ranks, fold))
+    fill = _fill_holes(sc.broadcast(ranks))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in (fill, *steps):
+            batches = step(batches)
+        return batches
+
+    return found.mapInArrow(finish, StructType([packed.schema["kept"], *new])).select("kept.*", *new.names).drop("text")
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Replace ``text`` by ``ids``, its token ids as little-endian unsigned 32-bit numbers.
+
+    ``ranks`` holds every single byte and the merged tokens.  Null and empty
+    texts have no ids.  All rows and other columns are kept, but for one named
+    ``ids``.
+    """
+    return _encoded(docs, ranks, [], "ids binary")
+
+
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Add ``decoded``, the bytes of the tokens in ``ids`` one after another; a column of that name is replaced."""
+    encoded = encoded.drop("decoded")
+    schema = StructType([*encoded.schema, *StructType.fromDDL("decoded binary")])
+    return encoded.mapInArrow(_decode(_token_table(encoded.sparkSession, ranks)), schema)
 
 
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode texts: ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
+    """Encode texts and decode them again.
+
+    Returns all rows and columns of ``docs`` but ``text``, with ``ids`` (see
+    ``encode_texts``), ``ids_sha256``, ``decoded_sha256`` and ``n_tokens``;
+    columns of these names are replaced.
+    """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    both = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks)
-    return both.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    steps = [_decode(_token_table(docs.sparkSession, ranks)), _digests]
+    both = _encoded(docs, ranks, steps, "ids binary, ids_sha256 string, decoded_sha256 string")
+    return both.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE of the ``documents`` table, there and back."""
-    return encoded_documents(documents(spark, data_dir))
+    encoded = encoded_documents(documents(spark, data_dir).select("doc_id", "text"))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
