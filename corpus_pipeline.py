@@ -7,7 +7,7 @@ back, so a failure repeats one stage only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.byte_pairs import encoded_documents
@@ -24,15 +24,20 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")
 
 
+def _whole(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Documents as one column, so their columns can't clash with others, beside the given ones."""
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 def _rows(docs: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
-    numbers = bounded_broadcast(staged(numbers.select(F.col("doc_id").alias("_row")).distinct(), "rows"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(numbers, "_row", how).select(*docs.columns)
+    numbers = bounded_broadcast(staged(numbers.select(F.col("doc_id").alias("row")).distinct(), "rows"))
+    return _whole(docs, F.monotonically_increasing_id().alias("row")).join(numbers, "row", how).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are not predicted toxic."""
-    scored = toxicity_scores(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return scored.where("predicted = 0").select(*docs.columns)
+    scored = toxicity_scores(_whole(docs, "doc_id", "text"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return scored.where("predicted = 0").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of the remaining texts, checked by decoding them."""
+    """Token ids of the remaining texts in place of the texts, with digests of the ids and of the decoded text."""
     return encoded_documents(docs)
 
 
