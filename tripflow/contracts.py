@@ -14,12 +14,16 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """One delivered column: its source name, target name and Spark type."""
+    """One delivered column: its source name, target name and Spark type.
+
+    A column that is not ``stored`` only serves to derive others.
+    """
 
     source: str
     type: str = "string"
     target: str | None = None
     optional: bool = False
+    stored: bool = True
 
     @property
     def name(self) -> str:
@@ -40,16 +44,26 @@ class TimestampSpec:
     """How the observation timestamp is derived.
 
     ``components`` builds it from year, month, day and hour columns;
-    ``concat`` joins a date column and an ``HH:mm`` time column.
+    ``concat`` joins a date column and an ``HH:mm`` time column;
+    ``pattern`` reads one text column by ``pattern``, a Spark datetime pattern
+    of local time without a zone, down to microseconds.
     """
 
     target: str
     mode: str
     columns: tuple[str, ...]
+    pattern: str | None = None
 
 
 @dataclass(frozen=True)
 class DatasetContract:
+    """All that ingestion needs to know about a dataset.
+
+    ``null_rule_on_cleaned`` reports a missing key part only when its cleaned
+    text is missing; otherwise a value that does not convert counts as missing
+    too.
+    """
+
     name: str
     format: str
     columns: tuple[ColumnSpec, ...]
@@ -63,6 +77,7 @@ class DatasetContract:
     partition_source: str | None = None
     partition_columns: tuple[str, ...] = ()
     schema_version: int = 1
+    null_rule_on_cleaned: bool = False
 
     @property
     def target_names(self) -> list[str]:
@@ -75,7 +90,7 @@ class DatasetContract:
     @property
     def stored_columns(self) -> list[str]:
         """Columns of the stored (silver) table, in order."""
-        cols = list(self.target_names)
+        cols = [c.name for c in self.columns if c.stored]
         if self.generate_key:
             cols += list(self.key)
         if self.timestamp is not None:
@@ -144,6 +159,7 @@ TAXI_ZONES = DatasetContract(
         ColumnSpec("service_zone", "string"),
     ),
     key=("location_id",),
+    null_rule_on_cleaned=True,
 )
 
 _WEATHER_MEASURES = ("temp", "rhum", "prcp", "snwd", "wdir", "wspd", "wpgt", "pres", "cldc", "coco")
@@ -170,6 +186,7 @@ WEATHER = DatasetContract(
     not_null=("observation_timestamp",),
     ranges={"rhum": (0, 100), "prcp": (0, None), "snwd": (0, None)},
     timestamp=TimestampSpec("observation_timestamp", "components", ("year", "month", "day", "hour")),
+    null_rule_on_cleaned=True,
 )
 
 AIR_QUALITY = DatasetContract(

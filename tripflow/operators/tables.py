@@ -74,6 +74,11 @@ def replace_table(df: DataFrame, path: str) -> None:
     overwrite_partitions(df.withColumn(WHOLE, F.lit(0)), path, [WHOLE], rebalance=False)
 
 
+def append_whole(df: DataFrame, path: str) -> None:
+    """Append rows to a table kept by ``replace_table``, or start one; without rows it still gets its columns."""
+    df.write.mode("append").parquet(os.path.join(path, f"{WHOLE}=0"))
+
+
 def overwrite_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True
 ) -> None:
@@ -116,5 +121,16 @@ def replace_months(df: DataFrame, path: str, months: Iterable[tuple[int, int]])
     after = {(r[0], r[1]) for r in df.select("year", "month").distinct().collect()}
     data_columns = [c for c in df.columns if c not in ("year", "month")]
     for y, m in sorted(before - after):
-        empty = spark.createDataFrame([], df.select(*data_columns).schema)
-        empty.write.mode("overwrite").parquet(os.path.join(path, f"year={y}", f"month={m}"))
+        _empty_folder(df.select(*data_columns), os.path.join(path, f"year={y}", f"month={m}"))
+
+
+def _empty_folder(like: DataFrame, folder: str) -> None:
+    like.sparkSession.createDataFrame([], like.schema).write.mode("overwrite").parquet(folder)
+
+
+def replace_keys(df: DataFrame, path: str, column: str, keys: Iterable[str]) -> None:
+    """Replace the named partitions of a table kept by ``column``; those without rows in ``df`` become empty."""
+    overwrite_partitions(df, path, [column], rebalance=False)
+    filled = {r[0] for r in df.select(column).distinct().collect()}
+    for key in sorted(set(keys) - filled):
+        _empty_folder(df.drop(column), os.path.join(path, f"{column}={key}"))

@@ -69,6 +69,8 @@ def _lit(text: str) -> str:
 
 
 _NULL_MARKER_SQL = ", ".join(_lit(m) for m in NULL_MARKERS)
+# Number endings and hexadecimal digits that conversion would accept, as in "5d" or "0x1p3".
+_NOT_DECIMAL = "[dDfFxX]"
 _INT_RANGE = (-2147483648, 2147483647)
 
 
@@ -142,7 +144,7 @@ def check_batch(
 
     # Stage 2: numeric parse of text, once per column.
     parsed = [
-        f"{_finite_sql(f'try_cast({c_(s.name)} AS DOUBLE)')} AS {d_(s.name)}"
+        f"CASE WHEN NOT {c_(s.name)} RLIKE '{_NOT_DECIMAL}' THEN {_finite_sql(f'try_cast({c_(s.name)} AS DOUBLE)')} END AS {d_(s.name)}"
         for s in specs
         if is_text(s.source) and s.type in ("int", "double")
     ]
@@ -168,7 +170,7 @@ def check_batch(
             v = c if types[s.source] == s.type else f"try_cast({c} AS {s.type})"
         values.append(f"{v} AS {_q(s.name)}")
     ts = contract.timestamp
-    if ts is not None and ts.mode == "concat":
+    if ts is not None and ts.mode in ("concat", "pattern"):
         values.append(f"concat_ws(' ', {', '.join(c_(x) for x in ts.columns)}) AS _ts_text")
     df = df.selectExpr(*[c_(s.name) for s in specs], *values, "source_file", "_delivered")
 
@@ -182,6 +184,11 @@ def check_batch(
             pat = _lit(_TIME_PATTERN)
             parts = ", ".join(f"CAST(regexp_extract(_ts_text, {pat}, {i}) AS INT)" for i in range(1, 6))
             obs = f"CASE WHEN _ts_text RLIKE {pat} THEN try_make_timestamp_ntz({parts}, 0) END"
+        elif ts.mode == "pattern":
+            # Read as UTC and counted from 1970, so no local clock change moves or drops a time.
+            micros = f"unix_micros(try_to_timestamp(concat(_ts_text, 'Z'), {_lit(ts.pattern + 'XXX')}))"
+            seconds = f"CAST(CAST({micros} AS DECIMAL(18, 0)) * 0.000001BD AS DECIMAL(18, 6))"
+            obs = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {seconds})"
         else:
             raise ValueError(f"Unknown timestamp mode: {ts.mode}")
         derived.append(f"{obs} AS {_q(ts.target)}")
@@ -236,7 +243,7 @@ def check_batch(
         f"THEN array_sort(array_distinct(filter(array({rules}), x -> x IS NOT NULL))) "
         f"ELSE CAST(array() AS ARRAY<STRING>) END AS failed_rules"
     )
-    out = [_q(x) for x in contract.target_names]
+    out = [_q(s.name) for s in specs if s.stored]
     if contract.generate_key:
         out.append(_q(contract.key[0]))
     if ts is not None:

@@ -69,18 +69,22 @@ def key_files(checked: DataFrame, contract: DatasetContract, stored_keys: DataFr
 
 
 def batch_counters_of(
-    checked: DataFrame, contract: DatasetContract, stored_keys: DataFrame | None = None
+    checked: DataFrame,
+    contract: DatasetContract,
+    stored_keys: DataFrame | None = None,
+    keyed_files: DataFrame | None = None,
 ) -> DataFrame:
     """Per landing file: rows read, rejected, duplicated, inserted and updated.
 
     processed = rejected + duplicate + inserted + updated.  For insert-only
     datasets a key already stored counts as a duplicate, never an update.
+    ``keyed_files`` is the result of ``key_files``, if it is at hand.
     """
     per_file = checked.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("processed_records"),
         F.count_if(F.size("failed_rules") > 0).alias("rejected_records"),
     )
-    kf = key_files(checked, contract, stored_keys)
+    kf = keyed_files if keyed_files is not None else key_files(checked, contract, stored_keys)
     keyed = kf.groupBy("source_file").agg(
         F.sum("rows").alias("_valid"),
         F.count(F.lit(1)).alias("_distinct"),
@@ -106,10 +110,13 @@ def batch_counters_of(
 
 
 def affected_months_of(
-    checked: DataFrame, contract: DatasetContract, stored_keys: DataFrame | None = None
+    checked: DataFrame,
+    contract: DatasetContract,
+    stored_keys: DataFrame | None = None,
+    keyed_files: DataFrame | None = None,
 ) -> DataFrame:
     """Per file, the months whose stored rows the file inserts or rewrites."""
-    kf = key_files(checked, contract, stored_keys)
+    kf = keyed_files if keyed_files is not None else key_files(checked, contract, stored_keys)
     if not contract.update_existing:
         kf = kf.where(F.col("source_file") == F.col("first_file"))
     return (
@@ -124,6 +131,13 @@ def affected_months_of(
     )
 
 
+def batch_effects_of(checked: DataFrame, contract: DatasetContract, keyed_files: DataFrame) -> DataFrame:
+    """Counters of each landing file with ``months``, the months that it changes."""
+    months = affected_months_of(checked, contract, keyed_files=keyed_files).groupBy("source_file")
+    changed = months.agg(F.collect_set(F.struct("year", "month")).alias("months"))
+    return batch_counters_of(checked, contract, keyed_files=keyed_files).join(changed, "source_file", "left")
+
+
 def all_checked(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     zones = layers.stored_zones(spark, data_dir)
     return {
@@ -248,8 +262,8 @@ def trip_resume_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def unseen_records_of(new_valid: DataFrame, store: DataFrame, key: str = "_record_id") -> DataFrame:
     """New valid rows whose key is not stored; repeats among them are kept.
 
-    The pickup month is part of the content key, so the anti join also
-    matches on ``year`` and ``month`` to let Spark prune stored partitions.
+    The pickup month is part of the content key, so matching on ``year`` and
+    ``month`` too changes nothing but the spread of the keys over tasks.
     """
     stored_keys = store.select(key, "year", "month")
     return new_valid.join(stored_keys, [key, "year", "month"], "left_anti")

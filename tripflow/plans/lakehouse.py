@@ -15,11 +15,13 @@ Layout below the lakehouse root::
     products/<name>         summary tables (daily_mobility by year, month)
     metadata/run_log, metadata/ingest_ledger, metadata/pending_gold_months,
     metadata/refresh_log
+    metadata/open_batches/<dataset>   effects of the latest batch, per landing file
     _staging/<run>/...      per-run intermediate results
 
 Retrying a failed run is safe: bronze and rejected partitions are replaced
-per landing file, silver merges are keyed, and the months still owed to
-gold are kept in ``pending_gold_months`` until a refresh succeeds.
+per landing file, silver merges are keyed, a batch's counters are noted before
+its rows are stored, and the months still owed to gold are kept in
+``pending_gold_months`` until a refresh succeeds.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ import logging
 import os
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +54,22 @@ from tripflow.operators.summaries import trip_rollup
 from tripflow.operators.keys import first_per_key, latest_per_key
 from tripflow.operators.tables import (
     append,
+    append_whole,
     months_predicate,
     overwrite,
     overwrite_partitions,
     read_table,
+    replace_keys,
     replace_months,
     stage,
     replace_table,
 )
 from tripflow.operators.validate import delivered_columns, rejected_rows, valid_rows
 from tripflow.plans import layers
-from tripflow.plans.incremental import affected_months_of, batch_counters_of, done_files
+from tripflow.plans.incremental import batch_effects_of, done_files, key_files
 from tripflow.plans.products import PRODUCTS
 from tripflow.session import new_storage_root
+from tripflow.sources.raw import new_landing_files, read_landing_files
 
 log = logging.getLogger(__name__)
 
@@ -142,6 +149,9 @@ class Lakehouse:
     def refresh_log(self) -> str:
         return os.path.join(self.root, "metadata", "refresh_log")
 
+    def open_batch(self, name: str) -> str:
+        return os.path.join(self.root, "metadata", "open_batches", name)
+
     def staging(self, run_id: str, name: str) -> str:
         return os.path.join(self.root, "_staging", run_id, name)
 
@@ -157,7 +167,7 @@ class IngestResult:
     files: list[str] = field(default_factory=list)
     months: set[tuple[int, int]] = field(default_factory=set)
     full_refresh: bool = False
-    inserted_path: str | None = None
+    inserted_paths: list[str] = field(default_factory=list)
 
 
 def _now() -> dt.datetime:
@@ -207,6 +217,100 @@ def log_counters(lake: Lakehouse, counters: DataFrame, seconds: float) -> None:
     append(logged.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG_SCHEMA.fields]), lake.run_log)
 
 
+def _stored_parents(spark: SparkSession, lake: Lakehouse, contract: DatasetContract) -> dict[str, DataFrame]:
+    parents = {ref.parent: read_table(spark, lake.silver(ref.parent)) for ref in contract.references}
+    for name, parent in parents.items():
+        if parent is None:
+            raise ValueError(f"Reference table not found: {name}")
+    return parents
+
+
+def _log_run(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, started: float, run_id: str, status: str, **values) -> None:
+    """One run-log row; counters that are not given are zero."""
+    row = {f.name: 0 for f in RUN_LOG_SCHEMA.fields if f.name.endswith("_records") or f.name == "validation_failures"}
+    row |= dict(dataset_name=contract.name, schema_version=contract.schema_version, status=status, run_id=run_id)
+    _log_rows(spark, lake, [row | dict(execution_time_seconds=time.time() - started, ingestion_timestamp=_now()) | values])
+
+
+def store_batch(
+    spark: SparkSession, lake: Lakehouse, contract: DatasetContract, batch: DataFrame, files: list[str], result: IngestResult, run_id: str
+) -> list:
+    """Validate the rows of ``files`` and merge them into the stored tables; returns the effect of each file.
+
+    Nothing is logged yet.  Storing the same files again changes no table and
+    returns the same effects.
+    """
+    name = contract.name
+    checked = layers.checked(batch, contract, _stored_parents(spark, lake, contract))
+
+    # Bronze: delivered rows, replaced per landing file on a retry.
+    delivered = batch.select(*delivered_columns(batch, contract), "source_file")
+    overwrite_partitions(_by_file(delivered), lake.bronze(name), ["file_key"], rebalance=False)
+
+    staged = stage(checked, lake.staging(run_id, f"checked_{name}"))
+    store_rejects(lake, name, staged)
+
+    old = read_table(spark, lake.silver(name))
+    valid = valid_rows(staged)
+    if contract.partition_columns and old is not None:
+        # The key fixes the partition, so only the batch's months of the
+        # stored table can hold its keys: the rest is never read.
+        old = old.where(months_predicate({(r[0], r[1]) for r in valid.select(*contract.partition_columns).distinct().collect()}))
+
+    def count() -> DataFrame:
+        keyed = stage(key_files(staged, contract, _stored_keys(old, contract)), lake.staging(run_id, f"keys_{name}"))
+        return batch_effects_of(staged, contract, keyed)
+
+    effects = noted_effects(spark, lake, name, files, count)
+    result.months |= {(m["year"], m["month"]) for r in effects for m in r["months"] or []}
+    if name == TAXI_ZONES.name:
+        result.full_refresh |= any(r["inserted_records"] + r["updated_records"] > 0 for r in effects)
+    # Noted before the stored table changes, so a failure from here on, in
+    # this dataset or a later one, cannot leave gold stale.
+    add_pending_months(spark, lake, result.months, result.full_refresh)
+
+    if contract.generate_key:
+        latest = valid.select(*contract.stored_columns).distinct()
+    else:
+        merge = latest_per_key if contract.update_existing else first_per_key
+        latest = merge(valid, contract.key).select(*contract.stored_columns)
+    result.inserted_paths.append(merge_into_silver(spark, lake, contract, latest, old, run_id))
+    return effects
+
+
+def noted_effects(spark: SparkSession, lake: Lakehouse, batch: str, files: list[str], count: Callable[[], DataFrame]) -> list:
+    """The effect of each file of a batch, as counted when the batch was first stored.
+
+    It is noted before the stored table changes.  When the same files come
+    again after a stop, their rows may be stored already, so counting anew
+    would find updates and duplicates instead of inserts.  ``batch`` names the
+    series of batches; only its latest one can be unfinished.
+    """
+    noted = read_table(spark, lake.open_batch(batch))
+    # One row per landing file reaches the driver.
+    effects = [] if noted is None else noted.collect()
+    if sorted(r["source_file"] for r in effects) != sorted(files):
+        replace_table(count(), lake.open_batch(batch))
+        effects = read_table(spark, lake.open_batch(batch)).collect()
+    return effects
+
+
+def _log_batch(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, effects: list, started: float, run_id: str) -> None:
+    """Log each file as successful and record it in the ledger; files logged before a stop are not logged again."""
+    now, elapsed = _now(), time.time() - started
+    logged = read_table(spark, lake.run_log)
+    known = set()
+    if logged is not None:
+        of_dataset = logged.where((F.col("dataset_name") == contract.name) & (F.col("status") == "success"))
+        known = {r[0] for r in of_dataset.where(F.col("source_file").isin([r["source_file"] for r in effects])).select("source_file").collect()}
+    common = dict(schema_version=contract.schema_version, execution_time_seconds=elapsed, status="success", ingestion_timestamp=now, run_id=run_id)
+    new = [r.asDict() | common for r in effects if r["source_file"] not in known]
+    if new:
+        _log_rows(spark, lake, new)
+    ledger_rows = [(contract.name, r["source_file"], now) for r in effects]
+    append(spark.createDataFrame(ledger_rows, LEDGER_SCHEMA), lake.ledger)
+
+
 def ingest_dataset(
     spark: SparkSession,
     lake: Lakehouse,
@@ -215,143 +319,104 @@ def ingest_dataset(
     *,
     run_id: str | None = None,
     only_files: list[str] | None = None,
+    new_files: list[str] | None = None,
 ) -> IngestResult:
     """Ingest the landing files of ``raw`` that the ledger does not list yet.
 
     ``raw`` holds delivered rows with their ``source_file``.  Files are
     applied as one batch with "last file wins" per key, which equals applying
-    them one after another.  ``only_files`` restricts the batch further.
+    them one after another.  A batch that an earlier run stored but did not
+    log is finished first, with the counters that run noted.  ``only_files``
+    restricts what is new otherwise.  ``new_files`` names the files not yet in
+    the ledger, if a listing has told them; else ``raw`` is searched.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     started = time.time()
     name = contract.name
     result = IngestResult(name)
 
-    files = raw.select("source_file").distinct()
-    ledger = read_table(spark, lake.ledger)
-    if ledger is not None:
-        files = files.join(done_files(ledger, name), "source_file", "left_anti")
-    # One row per landing file reaches the driver.
-    new_files = sorted(r[0] for r in files.collect())
+    if new_files is None:
+        files = raw.select("source_file").distinct()
+        ledger = read_table(spark, lake.ledger)
+        if ledger is not None:
+            files = files.join(done_files(ledger, name), "source_file", "left_anti")
+        # One row per landing file reaches the driver.
+        new_files = [r[0] for r in files.collect()]
+    noted = read_table(spark, lake.open_batch(name))
+    interrupted = set() if noted is None else {r[0] for r in noted.select("source_file").collect()} & set(new_files)
+    wanted = set(new_files) - interrupted
     if only_files is not None:
-        new_files = [f for f in new_files if f in set(only_files)]
-    if not new_files:
-        _log_rows(
-            spark,
-            lake,
-            [
-                dict(
-                    dataset_name=name,
-                    schema_version=contract.schema_version,
-                    processed_records=0,
-                    inserted_records=0,
-                    duplicate_records=0,
-                    rejected_records=0,
-                    validation_failures=0,
-                    updated_records=0,
-                    execution_time_seconds=time.time() - started,
-                    status="no_new_files",
-                    ingestion_timestamp=_now(),
-                    run_id=run_id,
-                )
-            ],
-        )
+        wanted &= set(only_files)
+    batches = [sorted(b) for b in (interrupted, wanted) if b]
+    if not batches:
+        _log_run(spark, lake, contract, started, run_id, "no_new_files")
+    for number, files in enumerate(batches):
+        try:
+            batch = raw.where(F.col("source_file").isin(files))
+            effects = store_batch(spark, lake, contract, batch, files, result, f"{run_id}-{number}")
+        except Exception as e:
+            _log_run(spark, lake, contract, started, run_id, "failed", error_message=str(e)[:MAX_ERROR_CHARS])
+            raise
+        _log_batch(spark, lake, contract, effects, started, run_id)
+        result.files += files
+    return result
+
+
+def ingest_landing_folder(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, path: str, *, run_id: str | None = None) -> IngestResult:
+    """Ingest the files below ``path`` that the ledger does not list yet.
+
+    The folder is listed first, and only new files are opened: neither the
+    content nor the headers of files consumed before are read.
+    """
+    listed = new_landing_files(spark, path, read_table(spark, lake.ledger), contract.name, f"*.{contract.format}")
+    files = {r["source_file"]: r["parts"] for r in listed.collect()}
+    if not files:
+        run_id, started = run_id or uuid.uuid4().hex[:12], time.time()
+        _log_run(spark, lake, contract, started, run_id, "no_new_files")
+        return IngestResult(contract.name)
+    raw = read_landing_files(spark, [p for parts in files.values() for p in parts], contract.format)
+    return ingest_dataset(spark, lake, contract, raw, run_id=run_id, new_files=list(files))
+
+
+def recover_rejected(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, *, run_id: str | None = None) -> IngestResult:
+    """Check quarantined rows again and store those that pass now, as after a parent table has changed.
+
+    Recovered rows leave the quarantine only when they are stored, and storing
+    them twice changes nothing, so a run that stops half-way loses and repeats
+    none.  For insert-only datasets: elsewhere a later file may have replaced
+    the row.  ``inserted_paths`` of the result holds the rows stored here.
+    """
+    if contract.update_existing:
+        raise ValueError(f"{contract.name} replaces stored rows, so old rejected rows can't be recovered")
+    run_id = run_id or uuid.uuid4().hex[:12]
+    started = time.time()
+    name = contract.name
+    result = IngestResult(name)
+    quarantined = read_table(spark, lake.rejected(name))
+    if quarantined is None or quarantined.isEmpty():
         return result
-    result.files = new_files
-    batch = raw.where(F.col("source_file").isin(new_files))
-
-    try:
-        parents = {}
-        bounds = {}
-        for ref in contract.references:
-            parent = read_table(spark, lake.silver(ref.parent))
-            if parent is None:
-                raise ValueError(f"Reference table not found: {ref.parent}")
-            parents[ref.parent] = parent
-        checked = layers.checked(batch, contract, parents, bounds)
-
-        # Bronze: delivered rows, replaced per landing file on a retry.
-        delivered = batch.select(*delivered_columns(batch, contract), "source_file")
-        overwrite_partitions(_by_file(delivered), lake.bronze(name), ["file_key"], rebalance=False)
-
-        staged = stage(checked, lake.staging(run_id, f"checked_{name}"))
-
-        store_rejects(lake, name, staged)
-
-        old = read_table(spark, lake.silver(name))
-        valid = valid_rows(staged)
-        batch_months = None
-        if contract.partition_columns and old is not None:
-            # The key fixes the partition, so only the batch's months of the
-            # stored table can hold its keys: the rest is never read.
-            batch_months = {(r[0], r[1]) for r in valid.select(*contract.partition_columns).distinct().collect()}
-            old = old.where(months_predicate(batch_months))
-        stored = _stored_keys(old, contract)
-        counters = batch_counters_of(staged, contract, stored).collect()
-        months = affected_months_of(staged, contract, stored).select("year", "month").distinct().collect()
-        result.months = {(r["year"], r["month"]) for r in months}
-
-        if contract.generate_key:
-            latest = valid.select(*contract.stored_columns).distinct()
-        else:
-            merge = latest_per_key if contract.update_existing else first_per_key
-            latest = merge(valid, contract.key).select(*contract.stored_columns)
-        if name == TAXI_ZONES.name:
-            result.full_refresh = any(r["inserted_records"] + r["updated_records"] > 0 for r in counters)
-        # Noted before the stored table changes, so a failure from here on, in
-        # this dataset or a later one, cannot leave gold stale.
-        add_pending_months(spark, lake, result.months, result.full_refresh)
-        result.inserted_path = merge_into_silver(spark, lake, contract, latest, old, run_id)
-    except Exception as e:
-        _log_rows(
-            spark,
-            lake,
-            [
-                dict(
-                    dataset_name=name,
-                    schema_version=contract.schema_version,
-                    processed_records=0,
-                    inserted_records=0,
-                    duplicate_records=0,
-                    rejected_records=0,
-                    validation_failures=0,
-                    updated_records=0,
-                    execution_time_seconds=time.time() - started,
-                    status="failed",
-                    error_message=str(e)[:MAX_ERROR_CHARS],
-                    ingestion_timestamp=_now(),
-                    run_id=run_id,
-                )
-            ],
-        )
-        raise
-
-    elapsed = time.time() - started
-    now = _now()
-    _log_rows(
-        spark,
-        lake,
-        [
-            dict(
-                dataset_name=name,
-                schema_version=contract.schema_version,
-                processed_records=r["processed_records"],
-                inserted_records=r["inserted_records"],
-                duplicate_records=r["duplicate_records"],
-                rejected_records=r["rejected_records"],
-                validation_failures=r["validation_failures"],
-                updated_records=r["updated_records"],
-                execution_time_seconds=elapsed,
-                status="success",
-                ingestion_timestamp=now,
-                source_file=r["source_file"],
-                run_id=run_id,
-            )
-            for r in counters
-        ],
-    )
-    ledger_rows = [(name, f, now) for f in new_files]
-    append(spark.createDataFrame(ledger_rows, LEDGER_SCHEMA), lake.ledger)
+    again = layers.checked(quarantined.drop("failed_rules", "file_key"), contract, _stored_parents(spark, lake, contract))
+    staged = stage(again, lake.staging(run_id, f"rechecked_{name}"))
+    latest = first_per_key(valid_rows(staged), contract.key).select(*contract.stored_columns)
+    old = read_table(spark, lake.silver(name))
+    if old is not None:
+        if contract.partition_columns:
+            old = old.where(months_predicate({(r[0], r[1]) for r in latest.select(*contract.partition_columns).distinct().collect()}))
+        latest = latest.join(old.select(*contract.key), list(contract.key), "left_anti")
+    latest = stage(latest, lake.staging(run_id, f"recovered_{name}"))
+    if contract.partition_columns:
+        result.months = {(r[0], r[1]) for r in latest.select(*contract.partition_columns).distinct().collect()}
+        add_pending_months(spark, lake, result.months, False)
+    result.inserted_paths.append(merge_into_silver(spark, lake, contract, latest, old, run_id))
+    passed = _by_file(valid_rows(staged)).select("file_key").distinct()
+    changed = [r[0] for r in passed.collect()]
+    still = _by_file(rejected_rows(staged)).where(F.col("file_key").isin(changed))
+    replace_keys(still, lake.rejected(name), "file_key", changed)
+    counts = staged.agg(F.count("*").alias("rows"), F.count_if(F.size("failed_rules") > 0).alias("rejected")).first()
+    stored = latest.count()
+    counters = dict(processed_records=counts["rows"], rejected_records=counts["rejected"], validation_failures=counts["rejected"])
+    counters |= dict(inserted_records=stored, duplicate_records=counts["rows"] - counts["rejected"] - stored)
+    _log_run(spark, lake, contract, started, run_id, "success", **counters)
     return result
 
 
@@ -370,20 +435,22 @@ def merge_into_silver(
     inserted_path = lake.staging(run_id, f"inserted_{contract.name}")
     if old is None and read_table(spark, path) is None:
         new_rows = stage(latest, inserted_path)
-        if parts or new_rows.isEmpty():
+        if parts:
             overwrite(new_rows, path, parts)
         else:
-            replace_table(new_rows, path)
+            append_whole(new_rows, path)
         return inserted_path
     if old is None:
         old = read_table(spark, path).limit(0)
     join_keys = key + [p for p in parts if p not in key]
     if not contract.update_existing:
-        # Insert-only: the content key fixes the partition, so matching on the
-        # partition columns too lets Spark prune the stored side.
+        # Insert-only: the content key fixes the partition.
         new_rows = latest.join(old.select(*join_keys), join_keys, "left_anti")
         new_rows = stage(new_rows, inserted_path)
-        append(new_rows, path, parts)
+        if parts:
+            append(new_rows, path, parts)
+        else:
+            append_whole(new_rows, path)
         return inserted_path
     stage(latest.join(old.select(*key), key, "left_anti"), inserted_path)
     if parts:
@@ -398,12 +465,17 @@ def merge_into_silver(
     return inserted_path
 
 
-def stored_table(spark: SparkSession, lake: Lakehouse, name: str) -> DataFrame:
+def stored_rows(spark: SparkSession, lake: Lakehouse, contract: DatasetContract) -> DataFrame:
     """A silver table with its contract's columns in order."""
-    df = read_table(spark, lake.silver(name))
+    df = read_table(spark, lake.silver(contract.name))
     if df is None:
-        raise ValueError(f"Stored table not found: {name}")
-    return df.select(*CONTRACTS[name].stored_columns)
+        raise ValueError(f"Stored table not found: {contract.name}")
+    return df.select(*contract.stored_columns)
+
+
+def stored_table(spark: SparkSession, lake: Lakehouse, name: str) -> DataFrame:
+    """The silver table of one of the platform's own datasets."""
+    return stored_rows(spark, lake, CONTRACTS[name])
 
 
 # --------------------------------------------------------------------- gold
@@ -455,6 +527,63 @@ def refresh_gold(spark: SparkSession, lake: Lakehouse, months=(), full_refresh:
     return mode
 
 
+def _fingerprints(gold: DataFrame, side: str) -> DataFrame:
+    """Rows and a checksum of each month of gold."""
+    # The last digits of means depend on the order of addition.
+    means = ("air_quality_measurement", "air_quality_aqi")
+    values = [F.round(c, 9) if c in means else F.col(c) for c in sorted(gold.columns)]
+    checksum = F.sum(F.xxhash64(*values).cast("decimal(20,0)"))
+    return gold.groupBy("year", "month").agg(F.struct(F.count("*").alias("rows"), checksum.alias("sum")).alias(side))
+
+
+def repair_gold(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Find the months in which gold differs from the stored tables, and rewrite them.
+
+    Months with equal checksums are skipped; the rows of the others are
+    compared one by one, where null equals null and numbers may differ by a
+    billionth.  Returns ``year``, ``month``, ``missing_trips`` (not in gold),
+    ``outdated_trips`` (with a differing value) and ``extra_trips`` (no longer
+    stored) of the months that differed.  Each month is swapped when its new
+    rows are written, so the old ones stay readable if the repair fails.
+    """
+    started = time.time()
+    run = f"repair-{uuid.uuid4().hex[:12]}"
+    right = gold_from_silver(spark, lake)
+    old = read_table(spark, lake.gold)
+    if old is None:
+        old = right.limit(0)
+    old = old.select(*right.columns)
+    sums = _fingerprints(right, "right").join(_fingerprints(old, "old"), ["year", "month"], "full")
+    months = {(r[0], r[1]) for r in sums.where(~F.col("right").eqNullSafe(F.col("old"))).select("year", "month").collect()}
+    fresh = stage(gold_from_silver(spark, lake, months), lake.staging(run, "gold"))
+
+    def differs(column: str, kind: str):
+        a, b = F.col(f"a.row.{column}"), F.col(f"b.row.{column}")
+        if kind != "double":
+            return ~a.eqNullSafe(b)
+        close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
+        return ~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))
+
+    keys = ["_record_id", "year", "month"]
+    whole = lambda df: df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias("row"))
+    both = whole(fresh).alias("a").join(whole(old.where(months_predicate(months))).alias("b"), keys, "full")
+    outdated = reduce(lambda x, y: x | y, [differs(c, t) for c, t in right.dtypes if c not in keys])
+    missing, extra = F.col("b.row").isNull(), F.col("a.row").isNull()
+    found = both.groupBy("year", "month").agg(
+        F.count_if(missing).alias("missing_trips"),
+        F.count_if(~missing & ~extra & outdated).alias("outdated_trips"),
+        F.count_if(extra).alias("extra_trips"),
+    )
+    found = stage(found.where("missing_trips + outdated_trips + extra_trips > 0"), lake.staging(run, "months"))
+    changed = {(r[0], r[1]) for r in found.select("year", "month").collect()}
+    if changed and read_table(spark, lake.gold) is None:
+        overwrite(fresh, lake.gold, ["year", "month"])
+    else:
+        replace_months(fresh, lake.gold, changed)
+    _log_refresh(spark, lake, "gold", "repair", changed, time.time() - started)
+    return found
+
+
 def gold_table(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     return spark.read.parquet(lake.gold)
 

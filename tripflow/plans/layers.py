@@ -21,10 +21,6 @@ from tripflow.operators.keys import first_per_key, latest_per_key
 from tripflow.operators.validate import check_batch, valid_rows
 from tripflow.sources.raw import read_raw
 
-# Rule naming per dataset: zones and weather report a missing key part only
-# when its cleaned text is missing; the others check the converted value.
-NULL_RULE_ON_CLEANED = {"taxi_zones": True, "weather": True, "air_quality": False, "taxi_trips": False}
-
 
 def checked(
     raw: DataFrame,
@@ -37,7 +33,7 @@ def checked(
         raw,
         contract,
         parents,
-        null_rule_on_cleaned=NULL_RULE_ON_CLEANED[contract.name],
+        null_rule_on_cleaned=contract.null_rule_on_cleaned,
         parent_bounds=parent_bounds,
     )
 

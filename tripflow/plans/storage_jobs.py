@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tripflow.contracts import CONTRACTS, LOAD_ORDER, TAXI_TRIPS
 from tripflow.operators.enrich import GOLD_EXTRA_COLUMNS
-from tripflow.operators.tables import overwrite, read_table, stage
+from tripflow.operators.tables import overwrite, stage
 from tripflow.plans import lakehouse as lh
-from tripflow.plans.incremental import all_batch_counters
+from tripflow.plans.incremental import COUNTER_COLUMNS, all_batch_counters, pending_files_of
 from tripflow.plans.products import (
     build_air_quality_impact,
     build_borough_mobility,
@@ -85,36 +85,100 @@ def build_gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_gold_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest landing files batch by batch, refreshing gold after each; return gold.
-
-    Datasets are taken parents first and files in name order.  Once a gold
-    table exists every landing file is its own batch, and its change set
-    (months it inserted or rewrote, or a zone change) drives a refresh that
-    rewrites only those months of gold and of daily mobility.  While there
-    is no gold table yet, a dataset's files are applied as one batch: the
-    stored rows and per-file run-log rows are the same as one at a time,
-    and there is nothing to refresh.
+    """Ingest landing files one by one, refreshing gold after each; return gold.
+
+    The first file of every dataset is ingested before gold is built.  Each
+    file after that is a batch of its own, and what it changed (months, or the
+    zones) drives a refresh of only that part of gold and of daily mobility.
+    Datasets are taken parents first and files in name order; trips rejected
+    for a zone that arrives later are stored once it has.
     """
     lake = lh.Lakehouse.fresh(spark)
     raws = _raws(spark, data_dir)
+    files = {n: sorted(r[0] for r in raws[n].select("source_file").distinct().collect()) for n in LOAD_ORDER}
+    for name in LOAD_ORDER:
+        lh.ingest_dataset(spark, lake, CONTRACTS[name], raws[name], only_files=files[name][:1])
+    _refresh_pending(spark, lake)
     for name in LOAD_ORDER:
-        if name == "taxi_trips" or read_table(spark, lake.gold) is not None:
-            files = sorted(r[0] for r in raws[name].select("source_file").distinct().collect())
-            batches = [[f] for f in files]
-        else:
-            batches = [None]
-        for only in batches:
-            res = lh.ingest_dataset(spark, lake, CONTRACTS[name], raws[name], only_files=only)
-            if read_table(spark, lake.silver("taxi_trips")) is None:
-                continue
-            months, full = lh.pending_months(spark, lake)
-            mode = lh.refresh_gold(spark, lake, months, full)
-            if mode != "none":
-                lh.refresh_products(spark, lake, months, mode == "full", products=("daily_mobility",))
-            lh.clear_pending_months(spark, lake)
+        for file in files[name][1:]:
+            result = lh.ingest_dataset(spark, lake, CONTRACTS[name], raws[name], only_files=[file])
+            if result.full_refresh:
+                lh.recover_rejected(spark, lake, TAXI_TRIPS)
+            _refresh_pending(spark, lake)
     return lh.gold_table(spark, lake).select(*GOLD_COLUMNS)
 
 
+def _refresh_pending(spark: SparkSession, lake: lh.Lakehouse) -> None:
+    """Refresh what the batches so far have changed in gold and daily mobility."""
+    months, full = lh.pending_months(spark, lake)
+    mode = lh.refresh_gold(spark, lake, months, full)
+    if mode != "none":
+        lh.refresh_products(spark, lake, months, mode == "full", products=("daily_mobility",))
+    lh.clear_pending_months(spark, lake)
+
+
+def repair_stale_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair gold after a run that stored new files but stopped before its refresh.
+
+    Gold is built over the files that the ledger names; then all others are
+    ingested, and trips rejected for a zone that has arrived since are stored.
+    Returns the months in which gold was out of date, and how many trips were
+    missing or outdated.
+    """
+    lake = lh.Lakehouse.fresh(spark)
+    raws = _raws(spark, data_dir)
+    lh.restore_from_ledger(spark, lake, raws, read_raw(spark, data_dir, "ingest_ledger"))
+    lh.refresh_gold(spark, lake, full_refresh=True)
+    for name in LOAD_ORDER:
+        lh.ingest_dataset(spark, lake, CONTRACTS[name], raws[name])
+    lh.recover_rejected(spark, lake, TAXI_TRIPS)
+    return lh.repair_gold(spark, lake).select("year", "month", "missing_trips", "outdated_trips")
+
+
+def recover_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips that were rejected only because their zones arrived later; return them.
+
+    Trips are ingested while the zone table holds its first file alone; then
+    the other zone files follow and the quarantined trips are checked again.
+    """
+    lake = lh.Lakehouse.fresh(spark)
+    raws = _raws(spark, data_dir, ["taxi_zones", "taxi_trips"])
+    first = raws["taxi_zones"].agg(F.min("source_file")).first()[0]
+    lh.ingest_dataset(spark, lake, CONTRACTS["taxi_zones"], raws["taxi_zones"], only_files=[first])
+    lh.ingest_dataset(spark, lake, TAXI_TRIPS, raws["taxi_trips"])
+    lh.ingest_dataset(spark, lake, CONTRACTS["taxi_zones"], raws["taxi_zones"])
+    return _inserted(spark, lake, lh.recover_rejected(spark, lake, TAXI_TRIPS))
+
+
+def _inserted(spark: SparkSession, lake: lh.Lakehouse, result: lh.IngestResult) -> DataFrame:
+    """The trips that a run has stored."""
+    if not result.inserted_paths:
+        return lh.stored_table(spark, lake, "taxi_trips").limit(0)
+    return spark.read.parquet(*result.inserted_paths).select(*TAXI_TRIPS.stored_columns)
+
+
+def retry_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish ingest runs that stopped between storing a file's rows and logging them; return the log.
+
+    The files that the ledger names are ingested first.  Every other file is
+    stored, parents first and in name order, without its run-log and ledger
+    rows, as a run leaves it that stops there, and is then ingested again.
+    """
+    lake = lh.Lakehouse.fresh(spark)
+    raws = _raws(spark, data_dir)
+    ledger = read_raw(spark, data_dir, "ingest_ledger")
+    lh.restore_from_ledger(spark, lake, raws, ledger)
+    waiting = pending_files_of(raws, ledger).orderBy("source_file").collect()
+    run = uuid.uuid4().hex
+    for name in LOAD_ORDER:
+        for file in [r["source_file"] for r in waiting if r["dataset_name"] == name]:
+            batch = raws[name].where(F.col("source_file") == file)
+            lh.store_batch(spark, lake, CONTRACTS[name], batch, [file], lh.IngestResult(name), f"stopped-{uuid.uuid4().hex}")
+            lh.ingest_dataset(spark, lake, CONTRACTS[name], batch, run_id=run, new_files=[file])
+    logged = spark.read.parquet(lake.run_log).where((F.col("run_id") == run) & (F.col("status") == "success"))
+    return logged.select("dataset_name", "source_file", *COUNTER_COLUMNS)
+
+
 def resume_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart trip ingestion after a stop; return the rows the restart inserts.
 
@@ -129,9 +193,7 @@ def resume_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_raw(spark, data_dir, "ingest_ledger")
     lh.restore_from_ledger(spark, lake, raws, ledger, datasets=("taxi_trips",))
     res = lh.ingest_dataset(spark, lake, TAXI_TRIPS, raws["taxi_trips"])
-    if res.inserted_path is None:
-        return lh.stored_table(spark, lake, "taxi_trips").limit(0)
-    return spark.read.parquet(res.inserted_path).select(*TAXI_TRIPS.stored_columns)
+    return _inserted(spark, lake, res)
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
