@@ -153,3 +153,14 @@ def test_a_dataset_loads_from_its_contract_alone(spark):
     assert found == [(1, 2.5, "2024-03-10 02:30:00.000001"), (9, 2.5, "2024-03-10 02:30:00.000001")]
     assert stored.count() == 4
     assert read_table(spark, lake.rejected("measures")).count() == 4
+
+
+def test_retried_files_are_logged_as_in_an_unbroken_run(spark, sf0001):
+    logged = storage_jobs.retry_interrupted_ingest(spark, sf0001)
+    ledger = read_raw(spark, sf0001, "ingest_ledger")
+    expected = []
+    for name, checked in incremental.all_checked(spark, sf0001).items():
+        done, new = incremental.split_by_ledger(checked, ledger, name)
+        stored = layers.valid_rows(done).select(*CONTRACTS[name].key)
+        expected += _rows(incremental.batch_counters_of(new, CONTRACTS[name], stored), COUNTERS)
+    assert_same_rows(_rows(logged, COUNTERS), expected)

@@ -13,6 +13,7 @@ pipeline.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from functools import reduce
 
@@ -20,18 +21,24 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import hour_start
-from tripflow.operators.enrich import CITY_COUNTIES, CITY_STATE
+from tripflow.functions.time import hour_start, wall_clock_seconds
+from tripflow.operators.enrich import CITY_COUNTIES, CITY_STATE, hourly_air_quality
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.operators.keys import latest_per_key
-from tripflow.plans.layers import gold_trips
+from tripflow.operators.tables import append, read_table, stage
+from tripflow.plans.layers import gold_trips, stored_air, stored_weather, stored_zones
 from tripflow.plans.lakehouse import Lakehouse
+from tripflow.session import checkpoint_dir
 from tripflow.sources.raw import read_raw
 
+log = logging.getLogger(__name__)
+
 NUMERIC_FEATURES = ["hour_of_day", "day_of_week", "month", "temp", "rhum", "prcp", "air_quality_measurement"]
+# Past demand, which the history model uses besides.
+HISTORY_FEATURES = ["previous_hour_demand", "average_hour_demand"]
 CATEGORICAL_FEATURES = ["pickup_zone", "pickup_borough"]
 LABEL = "taxi_demand"
 
@@ -178,13 +185,32 @@ def split_of(features: DataFrame) -> DataFrame:
     )
 
 
-def demand_pipeline() -> Pipeline:
+def with_history(features: DataFrame) -> DataFrame:
+    """Add past demand: that of the hour before, and the mean of earlier rows of the same hour of day.
+
+    ``previous_hour_demand`` is 0 when nothing was picked up in the zone
+    exactly one hour earlier; ``average_hour_demand`` is NULL for a zone's
+    first row of an hour of day.  A missing zone id counts as one zone.  A zone
+    has at most one row an hour, which bounds the windows however busy it is.
+    """
+    zone = Window.partitionBy("pu_location_id")
+    hour_before = zone.orderBy(wall_clock_seconds("pickup_hour")).rangeBetween(-3600, -3600)
+    earlier = Window.partitionBy("pu_location_id", "hour_of_day").orderBy(wall_clock_seconds("pickup_hour")).rangeBetween(Window.unboundedPreceding, -1)
+    return features.withColumns(
+        {
+            "previous_hour_demand": F.coalesce(F.sum(LABEL).over(hour_before), F.lit(0)),
+            "average_hour_demand": F.avg(LABEL).over(earlier),
+        }
+    )
+
+
+def demand_pipeline(numeric: list[str] = NUMERIC_FEATURES) -> Pipeline:
     """Unfitted preprocessing and forest, fitted and saved as one model."""
-    imputed = [f"{c}_imputed" for c in NUMERIC_FEATURES]
+    imputed = [f"{c}_imputed" for c in numeric]
     indexed = [f"{c}_index" for c in CATEGORICAL_FEATURES]
     encoded = [f"{c}_vector" for c in CATEGORICAL_FEATURES]
     stages = [
-        Imputer(strategy="median", inputCols=NUMERIC_FEATURES, outputCols=imputed),
+        Imputer(strategy="median", inputCols=numeric, outputCols=imputed),
         StringIndexer(
             inputCols=CATEGORICAL_FEATURES,
             outputCols=indexed,
@@ -199,17 +225,17 @@ def demand_pipeline() -> Pipeline:
 
 
 def _model_input(df: DataFrame) -> DataFrame:
-    cols = {c: F.col(c).cast("double") for c in NUMERIC_FEATURES}
+    cols = {c: F.col(c).cast("double") for c in [*NUMERIC_FEATURES, *HISTORY_FEATURES] if c in df.columns}
     out = df.withColumns(cols)
     if LABEL in df.columns:
         out = out.withColumn("label", F.col(LABEL).cast("double"))
     return out
 
 
-def train_model(features: DataFrame) -> PipelineModel:
+def train_model(features: DataFrame, numeric: list[str] = NUMERIC_FEATURES) -> PipelineModel:
     """Fit the demand pipeline on the train split."""
     train = split_of(features).where(F.col("split") == "train")
-    return demand_pipeline().fit(_model_input(train))
+    return demand_pipeline(numeric).fit(_model_input(train))
 
 
 def save_model(model: PipelineModel, path: str) -> PipelineModel:
@@ -328,9 +354,35 @@ def demand_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_of(_features(spark, data_dir)).select("pickup_hour", "pu_location_id", "taxi_demand", "split")
 
 
-def _trained(spark: SparkSession, features: DataFrame) -> PipelineModel:
-    lake = Lakehouse.fresh(spark)
-    return save_model(train_model(features), os.path.join(lake.root, "models", "demand_forest"))
+def _models_table(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_dir(spark), "demand-models")
+
+
+def _trained(spark: SparkSession, data_dir: str, features: DataFrame) -> PipelineModel:
+    """Train and save the demand model, and note where it is for later scoring."""
+    path = os.path.join(Lakehouse.fresh(spark).root, "models", "demand_forest")
+    model = save_model(train_model(features), path)
+    saved = spark.createDataFrame([(data_dir, path, dt.datetime.now())], "data_dir string, path string, saved_at timestamp_ntz")
+    append(saved, _models_table(spark))
+    return model
+
+
+def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The model at ``model_path``, or else the one last trained on the tables of ``data_dir``.
+
+    Where none was trained yet, it is trained and saved first.
+    """
+    if model_path is None:
+        models = read_table(spark, _models_table(spark))
+        if models is not None:
+            model_path = models.where(F.col("data_dir") == data_dir).agg(F.max_by("path", "saved_at")).first()[0]
+    if model_path:
+        return PipelineModel.load(model_path)
+    features = _features(spark, data_dir, cache=True)
+    try:
+        return _trained(spark, data_dir, features)
+    finally:
+        features.unpersist()
 
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,29 +400,97 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on January-April, save and reload the model, predict the June test rows."""
     features = _features(spark, data_dir, cache=True)
-    model = _trained(spark, features)
+    model = _trained(spark, data_dir, features)
     test = split_of(features).where(F.col("split") == "test")
     return predict(model, test).select("pickup_hour", "pu_location_id", "taxi_demand", "prediction")
 
 
 def evaluate_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _features(spark, data_dir, cache=True)
-    model = _trained(spark, features)
+    model = _trained(spark, data_dir, features)
     held_out = split_of(features).where(F.col("split").isin("validation", "test"))
     return metrics_of(predict(model, held_out))
 
 
 def score_demand_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every request with the model saved at ``model_path``.
-
-    Nothing is trained when a path is given.  Without one there is no model
-    yet, so one is trained and saved first, as the training job does.
-    """
-    model = PipelineModel.load(model_path) if model_path else _trained(spark, _features(spark, data_dir, cache=True))
+    """Score every request with the saved model (see ``saved_model``)."""
+    model = saved_model(spark, data_dir, model_path)
     requests = read_raw(spark, data_dir, "demand_requests")
     return predict(model, requests).select("request_id", "prediction")
 
 
+def coming_day(zones: DataFrame, weather: DataFrame, air: DataFrame) -> DataFrame:
+    """Every zone in each of the 24 hours after the latest stored weather, with the values of the day before.
+
+    Measures that were not taken 24 hours earlier are NULL.
+    """
+    latest = weather.agg(F.max("observation_timestamp")).first()[0]
+    if latest is None:
+        ahead = F.array().cast("array<timestamp_ntz>")
+    else:
+        ahead = F.array(*[F.lit(latest + dt.timedelta(hours=h)).cast("timestamp_ntz") for h in range(1, 25)])
+    grid = zones.select(
+        F.explode(ahead).alias("pickup_hour"), "location_id", F.col("zone").alias("pickup_zone"), F.col("borough").alias("pickup_borough")
+    )
+    next_day = lambda c: (F.col(c) + F.make_dt_interval(F.lit(1))).alias("pickup_hour")
+    recent = lambda c: F.col(c) > F.lit(latest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(1))
+    measured = weather.where(recent("observation_timestamp")).select(next_day("observation_timestamp"), "temp", "rhum", "prcp")
+    air = air.where(recent("air_quality_hour")).select(next_day("air_quality_hour"), "air_quality_measurement")
+    # One day of hourly rows each.
+    return _calendar(grid.join(F.broadcast(measured), "pickup_hour", "left").join(F.broadcast(air), "pickup_hour", "left"))
+
+
+def forecast_next_day_demand(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Demand of every zone and hour of the coming day by the saved model (see ``saved_model``)."""
+    air = hourly_air_quality(stored_air(spark, data_dir))
+    grid = coming_day(stored_zones(spark, data_dir), stored_weather(spark, data_dir), air)
+    return predict(saved_model(spark, data_dir, model_path), grid).select(
+        "pickup_hour", "location_id", "pickup_zone", "pickup_borough", "temp", "rhum", "prcp", "air_quality_measurement", "prediction"
+    )
+
+
+def history_model_metrics(spark: SparkSession, features: DataFrame, model: PipelineModel, plain: PipelineModel) -> DataFrame:
+    """RMSE, MAE and R-squared of the history model beside those of the plain one, per held-out split."""
+    held_out = split_of(features).where(F.col("split") != "train")
+    named = {"history": model, "plain": plain}
+    return reduce(DataFrame.unionByName, [metrics_of(predict(m, held_out)).withColumn("model", F.lit(n)) for n, m in named.items()])
+
+
+def train_history_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the demand model with past demand as well, save and reload it, and predict the June test rows.
+
+    Its metrics and those of the plain demand model are stored beside it.
+    """
+    root = Lakehouse.fresh(spark).root
+    features = stage(with_history(_features(spark, data_dir)), os.path.join(root, "history_features"))
+    model = save_model(train_model(features, NUMERIC_FEATURES + HISTORY_FEATURES), os.path.join(root, "models", "history_forest"))
+    metrics = stage(history_model_metrics(spark, features, model, saved_model(spark, data_dir)), os.path.join(root, "models", "metrics"))
+    for row in metrics.collect():
+        log.info("%s model, %s: RMSE %s, MAE %s, R2 %s", row.model, row.split, row.rmse, row.mae, row.r2)
+    test = split_of(features).where(F.col("split") == "test")
+    # Predictions read whole numbers as the model does, but the stored counts are returned.
+    kept = F.struct("pickup_hour", "pu_location_id", LABEL, *HISTORY_FEATURES).alias("kept")
+    return predict(model, test.withColumn("kept", kept)).select("kept.*", "prediction")
+
+
+def zone_prediction_error_of(predictions: DataFrame) -> DataFrame:
+    """Rows, mean demand and errors of the predictions per pickup zone; positive where the model predicts too much."""
+    error = F.col("prediction") - F.col(LABEL)
+    return predictions.groupBy("pickup_zone").agg(
+        F.count("*").alias("test_rows"),
+        F.avg(LABEL).alias("avg_demand"),
+        F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+    )
+
+
+def zone_prediction_error(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Error of the saved model (see ``saved_model``) per pickup zone over the test rows."""
+    test = split_of(_features(spark, data_dir)).where(F.col("split") == "test")
+    return zone_prediction_error_of(predict(saved_model(spark, data_dir, model_path), test))
+
+
 def demand_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_lookup_of(read_raw(spark, data_dir, "demand_requests"), _features(spark, data_dir))
 

@@ -97,3 +97,16 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_runs_of(_log(spark, data_dir))
+
+
+def gold_refresh_log_of(log: DataFrame) -> DataFrame:
+    """Every refresh of gold with the number of months it rewrote (NULL for all), in time order."""
+    known = F.filter("affected_partitions", lambda p: p["year"].isNotNull() & p["month"].isNotNull())
+    months = F.array_distinct(F.transform(known, lambda p: F.struct(p["year"], p["month"])))
+    count = F.when(F.col("affected_partitions").isNotNull(), F.size(months).cast("long"))
+    columns = ["run_id", "started_at", "refresh_type", count.alias("refreshed_months"), "execution_time_seconds"]
+    return log.select(*columns).orderBy("started_at")
+
+
+def gold_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold_refresh_log_of(read_raw(spark, data_dir, "refresh_log"))

@@ -18,6 +18,7 @@ from tripflow.contracts import CONTRACTS, LOAD_ORDER, TAXI_TRIPS
 from tripflow.operators.enrich import GOLD_EXTRA_COLUMNS
 from tripflow.operators.tables import overwrite, stage
 from tripflow.plans import lakehouse as lh
+from tripflow.plans.analytics import monthly_zone_demand_of
 from tripflow.plans.incremental import COUNTER_COLUMNS, all_batch_counters, pending_files_of
 from tripflow.plans.products import (
     build_air_quality_impact,
@@ -84,6 +85,13 @@ def build_gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return lh.gold_table(spark, lake).select(*GOLD_COLUMNS)
 
 
+def monthly_zone_demand_stored(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Trips per month and pickup zone of one year; only that year's partitions of the stored gold table are read."""
+    lake = lh.Lakehouse.fresh(spark)
+    overwrite(gold_trips(spark, data_dir), lake.gold, ["year", "month"])
+    return monthly_zone_demand_of(lh.gold_table(spark, lake).where(F.col("year") == year))
+
+
 def refresh_gold_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landing files one by one, refreshing gold after each; return gold.
 
@@ -160,17 +168,18 @@ def _inserted(spark: SparkSession, lake: lh.Lakehouse, result: lh.IngestResult)
 def retry_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish ingest runs that stopped between storing a file's rows and logging them; return the log.
 
-    The files that the ledger names are ingested first.  Every other file is
-    stored, parents first and in name order, without its run-log and ledger
-    rows, as a run leaves it that stops there, and is then ingested again.
+    Datasets are taken parents first.  The files that the ledger names are
+    ingested first.  Every other file is stored, in name order, without its
+    run-log and ledger rows, as a run leaves it that stops there, and is then
+    ingested again.
     """
     lake = lh.Lakehouse.fresh(spark)
     raws = _raws(spark, data_dir)
     ledger = read_raw(spark, data_dir, "ingest_ledger")
-    lh.restore_from_ledger(spark, lake, raws, ledger)
     waiting = pending_files_of(raws, ledger).orderBy("source_file").collect()
     run = uuid.uuid4().hex
     for name in LOAD_ORDER:
+        lh.restore_from_ledger(spark, lake, raws, ledger, datasets=(name,))
         for file in [r["source_file"] for r in waiting if r["dataset_name"] == name]:
             batch = raws[name].where(F.col("source_file") == file)
             lh.store_batch(spark, lake, CONTRACTS[name], batch, [file], lh.IngestResult(name), f"stopped-{uuid.uuid4().hex}")
