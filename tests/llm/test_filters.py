@@ -69,6 +69,17 @@ def test_toxicity_is_the_same_when_expressions_are_joined(spark, monkeypatch):
     assert scores() == sent and sum(p for _, _, p in sent) == 101
 
 
+def test_short_insults_count_and_clashing_columns_stay(spark):
+    """The insult is an invented word."""
+    rows = [(k, " ".join([*words(20, k), *(["zuk"] * (k % 3 == 0))]), "mine", "kept") for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, excess string, document string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(600)], "doc_id long, toxic int")
+    found = toxicity_scores(docs, labels).where("held_out").collect()
+    assert {(r.excess, r.document) for r in found} == {("mine", "kept")}
+    assert all(r.predicted == (r.doc_id % 3 == 0) for r in found)
+    assert toxicity_scores(docs.limit(0), labels).count() == 0
+
+
 def test_toxicity_without_labels_predicts_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.predicted for r in toxicity_scores(spark.createDataFrame(odd_rows(), SCHEMA), none).collect()} == {0}
@@ -114,7 +125,7 @@ def test_every_run_of_a_word_is_a_candidate(spark):
     docs = spark.createDataFrame(rows, "doc_id long, path string, text string")
     found = candidates(docs)
     got = {(f.doc_id, f.position, f.place): f.value for f in found.collect()}
-    want = {(1, 1, 0): "com/v1/accounts/settings", (1, 1, 1): "token=abcd1234efgh5678ijkl9012"}
+    want = {(1, 1, 0): "com/v1/accounts/settings", (1, 1, 1): "token=abcd1234efgh5678ijkl9012", (1, 3, 0): "onlylettersandnodigits"}
     assert got == want | {(k, 0, i): v for k, both in pairs.items() for i, v in enumerate(both)}
     labelled = found.where("doc_id between 2 and 100").selectExpr("doc_id", "position", "place", "cast(place = 0 as int) AS is_secret")
     scored = find_secrets(docs, labelled).where("doc_id > 100").collect()

@@ -69,6 +69,19 @@ def test_no_similar_lines_stay_and_every_removed_line_has_an_earlier_one(spark,
     assert [got[k].removed_lines for k in range(1, 6)] == [0, 2, 0, 0, 2]
 
 
+def test_the_first_line_by_document_number_stays_whatever_the_files(spark, scratch):
+    """Larger files are read first, so the earlier document is put in the smaller one."""
+    line, more = sentence(30, 41), [(k, sentence(500, k), "en", "x", "y", 7) for k in range(50, 80)]
+    schema = SCHEMA + ", row string, dropped string, removed_lines int"
+    spark.createDataFrame([(2, line + "\n" + sentence(9, 42), "en", "x", "y", 7), *more], schema).coalesce(1).write.parquet(f"{scratch}/docs")
+    spark.createDataFrame([(1, line, "en", "x", "y", 7)], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    got = {r.doc_id: r for r in without_repeated_lines(docs).collect()}
+    assert (got[1].text, got[2].text) == (line, sentence(9, 42))
+    assert (got[2].row, got[2].dropped, got[2].removed_lines) == ("x", "y", 1)
+    assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_lines_edited_step_by_step_equal_brute_force(spark, scratch):
     lines = []
     for k in range(80):

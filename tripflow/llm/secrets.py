@@ -35,10 +35,10 @@ def candidates(docs: DataFrame) -> DataFrame:
         before = near(F.greatest(i - CONTEXT_WORDS + 1, F.lit(1)), F.least(i, F.lit(CONTEXT_WORDS)))
         context = F.transform(F.concat(before, near(i + 2, F.lit(CONTEXT_WORDS))), F.lower)
         found = F.struct(i.alias("position"), context.alias("context"), F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("runs"))
-        return F.when((F.length(word) >= 16) & word.rlike("[0-9]") & word.rlike(CANDIDATE), found)
+        return F.when((F.length(word) >= 16) & word.rlike(CANDIDATE), found)
 
     found = words.select("doc_id", "path", F.inline(F.filter(F.transform("words", runs), lambda r: r.isNotNull())))
-    return found.select("doc_id", "path", "position", F.posexplode("runs").alias("place", "value"), "context").where(F.col("value").rlike("[0-9]"))
+    return found.select("doc_id", "path", "position", F.posexplode("runs").alias("place", "value"), "context")
 
 
 def _common_words(found: DataFrame) -> str:

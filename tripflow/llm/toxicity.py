@@ -1,13 +1,12 @@
-"""Toxicity scores from two class-conditional Kneser-Ney models.
-
-The expressions are runs of six bytes within a word.  As in Kneser-Ney
-smoothing, an expression counts by the contexts it occurs in (here documents)
-rather than by its occurrences, an absolute discount is taken from every
-count, and the freed mass goes to backoff counts that both classes share.  An
-expression that is rare, or that the toxic model does not clearly prefer, has
-the shared probability in both models and so cancels out.  What is left of the
-two log-likelihoods is compared per expression of the text, and a logistic
-curve fitted on other labelled texts turns the difference into a score.
+"""Toxicity scores from expressions that toxic texts prefer.
+
+The expressions are runs of six bytes within a word, and whole words of up to
+four letters.  Each class has the share of its documents that hold an
+expression, less a fixed discount, plus a small share of a count common to both
+classes.  An expression that is rare, or that toxic texts do not clearly prefer,
+has the common share in both and so cancels out.  What is left of the log-ratios
+is taken per expression of the text, and a logistic curve fitted on other
+labelled texts turns it into a score.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.llm.staging import documents, staged
 from tripflow.llm.words import BASE, text_slices
@@ -29,6 +29,9 @@ BROADCAST_EXPRESSIONS = 2_000_000
 # Bits of an expression's hash that are looked up first, as most expressions are not toxic.
 FILTER_BITS = 22
 DISCOUNT = 2.0
+# Of the few possible short words some meet toxic texts by chance, so more toxic
+# documents must speak for them, and every ordinary one counts against them.
+SHORT_DISCOUNT = 5.0
 SHARED_WEIGHT = 0.05
 # The toxic model must prefer an expression by this log-ratio for it to count.
 CLEAR = 2.0
@@ -49,7 +52,8 @@ def _expressions(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         begins = offsets[:-1][offsets[:-1] < len(letters)]
         word_start[begins] = np.maximum(word_start[begins], begins)
         word_start = np.maximum.accumulate(word_start)
-        ends = np.flatnonzero((at - word_start >= ORDER - 2) & (letters != 32))
+        inside = letters != 32
+        ends = np.flatnonzero((at - word_start >= ORDER - 2) & inside)
         hashes = np.zeros(len(ends), dtype=np.uint64)
         for back in range(ORDER - 1, -1, -1):
             before = letters[ends - back].astype(np.uint64)
@@ -57,7 +61,20 @@ def _expressions(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
                 # The byte before the word's first letter counts as a blank, also at a document's start.
                 before = np.where(ends - back < word_start[ends], np.uint64(32), before)
             hashes = hashes * BASE + before
+        # Shorter words count whole, from their last letter.
+        last = inside.copy()
+        last[:-1] &= ~inside[1:] | (word_start[1:] != word_start[:-1])
+        short = np.flatnonzero(last & (at - word_start < ORDER - 2))
+        whole = np.zeros(len(short), dtype=np.uint64)
+        for back in range(ORDER - 3, -1, -1):
+            there = short - back >= word_start[short]
+            whole = whole * BASE + np.where(there, letters[np.maximum(short - back, 0)], 1).astype(np.uint64)
+        ends, hashes = np.concatenate([ends, short]), np.concatenate([hashes, whole])
         hashes = (hashes ^ (hashes >> np.uint64(31))) * BASE
+        # The last bit tells short words.
+        hashes = (hashes & ~np.uint64(1)) | (np.arange(len(hashes)) >= len(hashes) - len(short)).astype(np.uint64)
+        order = np.argsort(ends, kind="stable")
+        ends, hashes = ends[order], hashes[order]
         yield row, hashes.view(np.int64), np.searchsorted(offsets, ends, side="right") - 1
 
 
@@ -112,7 +129,7 @@ def _with_excess(docs: DataFrame, columns: list[str], expressions: DataFrame) ->
     if within_rows(expressions, BROADCAST_EXPRESSIONS):
         model = expressions.orderBy("expression").toArrow()
         weights = docs.sparkSession.sparkContext.broadcast((model["expression"].to_numpy(), model["log"].to_numpy()))
-        schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns) + "excess double"
+        schema = StructType([*(docs.schema[c] for c in columns), *StructType.fromDDL("excess double")])
         return docs.mapInArrow(_excess(weights, columns), schema)
     # Equal texts share a key: their counts add up above and below the fraction alike.
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
@@ -134,8 +151,9 @@ def _toxic_expressions(training: DataFrame) -> DataFrame:
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     )
     shared = SHARED_WEIGHT * (F.col("ordinary") + F.col("toxic")) / (totals.ordinary + totals.toxic)
-    likelihood = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / totals[c] + shared
-    ratio = F.log(likelihood("toxic") / likelihood("ordinary"))
+    short = F.col("expression").bitwiseAND(1) == 1
+    likelihood = lambda c, of_short: F.greatest(F.col(c) - F.when(short, of_short).otherwise(DISCOUNT), F.lit(0.0)) / totals[c] + shared
+    ratio = F.log(likelihood("toxic", SHORT_DISCOUNT) / likelihood("ordinary", 0.0))
     return staged(counts.select("expression", ratio.alias("log")).where(F.col("log") > CLEAR), "toxic-expressions")
 
 
@@ -177,7 +195,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     score.
 
     Returns all rows and columns of ``docs`` with ``held_out``, ``score`` (0 to
-    1) and ``predicted`` (1 from 0.7).  Null and empty texts score as texts without toxic expressions.  Rows
+    1) and ``predicted`` (1 from 0.7), which replace columns of these names.  Null and empty texts score as texts without toxic expressions.  Rows
     may repeat; a document labelled both ways counts as toxic; labels that are
     null or have no ``doc_id`` are ignored.  Without labels of both classes no
     expression counts as toxic and nothing is predicted toxic.
@@ -190,16 +208,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fitting = labelled.where(part == 2).select("text", "toxic")
     slope, offset = _logistic(_with_excess(fitting, ["toxic"], half))
     expressions = _toxic_expressions(labelled.select("text", "toxic"))
-    scored = _with_excess(docs, docs.columns, expressions)
+    # The other columns travel in one, so their names can't clash with those used here.
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    scored = _with_excess(docs.select(F.struct(*others).alias("document"), "doc_id", "text"), ["document", "doc_id", "text"], expressions)
     score = 1 / (1 + F.exp(-(F.lit(slope) * _feature(F.col("excess")) + F.lit(offset))))
     if expressions.isEmpty():
         score = F.lit(0.0)
-    return (
-        scored.withColumn("held_out", F.coalesce(part == 1, F.lit(False)))
-        .withColumn("score", score)
-        .withColumn("predicted", (F.col("score") >= DECISION).cast("int"))
-        .drop("excess")
-    )
+    kept = [F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns if c not in ("held_out", "score", "predicted")]
+    found = scored.select(*kept, F.coalesce(part == 1, F.lit(False)).alias("held_out"), score.alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= DECISION).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
