@@ -42,7 +42,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier line; every document stays."""
-    return without_repeated_lines(docs).select(*docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    kept = without_repeated_lines(docs.select("doc_id", "text", others))
+    return kept.select(*[F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns])
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import round_half_away, rounded_mean
@@ -20,6 +20,16 @@ from tripflow.plans.layers import gold_trips, stored_air, stored_layers
 from tripflow.sources.raw import read_raw
 
 
+# First and end of the months that the trend covers.
+TREND_MONTHS = (dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1))
+
+
+def picked_up(start: dt.datetime, end: dt.datetime) -> Column:
+    """Whether a trip's pickup lies in [start, end)."""
+    pickup = F.col("tpep_pickup_datetime")
+    return (pickup >= F.lit(start).cast("timestamp_ntz")) & (pickup < F.lit(end).cast("timestamp_ntz"))
+
+
 # ---------------------------------------------------------------- gold queries
 
 
@@ -108,19 +118,17 @@ def peak_hours_of(gold: DataFrame) -> DataFrame:
 
 def monthly_trend_of(
     gold: DataFrame,
-    start: dt.datetime = dt.datetime(2024, 1, 1),
-    end: dt.datetime = dt.datetime(2024, 4, 1),
+    start: dt.datetime = TREND_MONTHS[0],
+    end: dt.datetime = TREND_MONTHS[1],
 ) -> DataFrame:
     """Monthly totals in [start, end) with the previous month's total and change.
 
     The range is also stated on the ``year`` partition column so that a
     stored, partitioned gold table is pruned.
     """
-    pickup = F.col("tpep_pickup_datetime")
-    in_range = (pickup >= F.lit(start).cast("timestamp_ntz")) & (pickup < F.lit(end).cast("timestamp_ntz"))
     years = F.col("year").between(start.year, end.year)
     counts = (
-        gold.where(years & in_range)
+        gold.where(years & picked_up(start, end))
         .groupBy(month_start("tpep_pickup_datetime").alias("month"))
         .agg(F.count(F.lit(1)).alias("total_trips"))
     )
@@ -262,7 +270,8 @@ def weather_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_variation_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_variation_year_of(gold_trips(spark, data_dir))
+    year = picked_up(dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1))
+    return weather_variation_year_of(gold_trips(spark, data_dir, year))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +279,7 @@ def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_trend_of(gold_trips(spark, data_dir))
+    return monthly_trend_of(gold_trips(spark, data_dir, picked_up(*TREND_MONTHS)))
 
 
 def zone_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ import logging
 import os
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.time import hour_start, wall_clock_seconds
 from tripflow.operators.enrich import CITY_COUNTIES, CITY_STATE, hourly_air_quality
-from tripflow.operators.joins import bounded_broadcast
+from tripflow.operators.joins import bounded_broadcast, prepared_lookup
 from tripflow.operators.keys import latest_per_key
 from tripflow.operators.tables import append, read_table, stage
 from tripflow.plans.layers import gold_trips, stored_air, stored_weather, stored_zones
@@ -313,7 +312,8 @@ def history_lookup_of(requests: DataFrame, features: DataFrame) -> DataFrame:
     """For each request, the demand history of its zone and hour of day."""
     # One row per (zone, hour of day): bounded by the zone list, so it is
     # broadcast after a size check and the requests are never shuffled.
-    hist = bounded_broadcast(history_of(features).where(F.col("pickup_zone").isNotNull()))
+    hist, small = prepared_lookup(history_of(features).where(F.col("pickup_zone").isNotNull()))
+    hist = F.broadcast(hist) if small else hist
     out = requests.select("request_id", "pickup_zone", "hour_of_day").join(
         hist, ["pickup_zone", "hour_of_day"], "left"
     )
@@ -332,9 +332,13 @@ def history_lookup_of(requests: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str, cache: bool = False) -> DataFrame:
-    """The feature table; cached (spilling to disk) when a model makes several passes."""
+    """The feature table; stored first when a model makes several passes."""
     features = demand_features_of(gold_trips(spark, data_dir))
-    return features.persist(StorageLevel.MEMORY_AND_DISK) if cache else features
+    return _stored(features) if cache else features
+
+
+def _stored(features: DataFrame) -> DataFrame:
+    return stage(features, os.path.join(Lakehouse.fresh(features.sparkSession).root, "features"))
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,11 +382,7 @@ def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = Non
             model_path = models.where(F.col("data_dir") == data_dir).agg(F.max_by("path", "saved_at")).first()[0]
     if model_path:
         return PipelineModel.load(model_path)
-    features = _features(spark, data_dir, cache=True)
-    try:
-        return _trained(spark, data_dir, features)
-    finally:
-        features.unpersist()
+    return _trained(spark, data_dir, _features(spark, data_dir, cache=True))
 
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,6 +534,6 @@ def compare_feature_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_feature_sources_of(
         {
             "stored": _features(spark, data_dir, cache=True),
-            "raw": demand_features_raw(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK),
+            "raw": _stored(demand_features_raw(spark, data_dir)),
         }
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.contracts import AIR_QUALITY, TAXI_TRIPS, TAXI_ZONES, WEATHER, DatasetContract
@@ -66,11 +66,13 @@ def checked_air(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked(read_raw(spark, data_dir, "air_quality"), AIR_QUALITY)
 
 
-def checked_trips(spark: SparkSession, data_dir: str, zones: DataFrame | None = None) -> DataFrame:
+def checked_trips(spark: SparkSession, data_dir: str, zones: DataFrame | None = None, pickups: Column | None = None) -> DataFrame:
+    """Checked trips; ``pickups`` limits the delivered rows that are read, by a condition on their pickup time."""
     if zones is None:
         zones = stored_zones(spark, data_dir)
+    raw = read_raw(spark, data_dir, "taxi_trips")
     return checked(
-        read_raw(spark, data_dir, "taxi_trips"),
+        raw if pickups is None else raw.where(pickups),
         TAXI_TRIPS,
         {"taxi_zones": zones},
         {"taxi_zones": read_raw(spark, data_dir, "taxi_zones")},
@@ -89,8 +91,8 @@ def stored_air(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_from_checked(checked_air(spark, data_dir), AIR_QUALITY)
 
 
-def stored_trips(spark: SparkSession, data_dir: str, zones: DataFrame | None = None) -> DataFrame:
-    return stored_from_checked(checked_trips(spark, data_dir, zones), TAXI_TRIPS)
+def stored_trips(spark: SparkSession, data_dir: str, zones: DataFrame | None = None, pickups: Column | None = None) -> DataFrame:
+    return stored_from_checked(checked_trips(spark, data_dir, zones, pickups), TAXI_TRIPS)
 
 
 @dataclass(frozen=True)
@@ -105,13 +107,13 @@ class StoredLayers:
         return integrate_trips(self.trips, self.zones, self.weather, self.air, bounds=self.bounds)
 
 
-def stored_layers(spark: SparkSession, data_dir: str) -> StoredLayers:
+def stored_layers(spark: SparkSession, data_dir: str, pickups: Column | None = None) -> StoredLayers:
     zones = stored_zones(spark, data_dir)
     return StoredLayers(
         zones=zones,
         weather=stored_weather(spark, data_dir),
         air=stored_air(spark, data_dir),
-        trips=stored_trips(spark, data_dir, zones),
+        trips=stored_trips(spark, data_dir, zones, pickups),
         bounds={
             "zones": read_raw(spark, data_dir, "taxi_zones"),
             "weather": read_raw(spark, data_dir, "weather"),
@@ -120,6 +122,11 @@ def stored_layers(spark: SparkSession, data_dir: str) -> StoredLayers:
     )
 
 
-def gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integrated trip table over the raw tables of ``data_dir``."""
-    return stored_layers(spark, data_dir).gold()
+def gold_trips(spark: SparkSession, data_dir: str, pickups: Column | None = None) -> DataFrame:
+    """The integrated trip table over the raw tables of ``data_dir``.
+
+    A condition on ``tpep_pickup_datetime`` as ``pickups`` is applied to the
+    delivered rows, where Parquet statistics can skip them.  Equal trips have
+    equal pickups, so it leaves the other trips as they are.
+    """
+    return stored_layers(spark, data_dir, pickups).gold()
