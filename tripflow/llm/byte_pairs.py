@@ -31,6 +31,7 @@ SHARED_WORDS = 1 << 20
 # Merging takes a time that grows with the square of a word's length, so longer ones go to a heap-based routine.
 FOLD_BYTES = 200
 RANK_BUCKETS = 1 << 14
+ROWS_HELD = 256
 # What separates words in the text; used for the long ones.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
@@ -307,6 +308,8 @@ def _encoded(docs: DataFrame, ranks: dict[bytes, int], steps: list, added: str)
     fill = _fill_holes(sc.broadcast(ranks))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A few rows at a time, as their ids and decoded texts are all held at once.
+        batches = (batch.slice(row, ROWS_HELD) for batch in batches for row in range(0, batch.num_rows, ROWS_HELD))
         for step in (fill, *steps):
             batches = step(batches)
         return batches
