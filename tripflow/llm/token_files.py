@@ -26,6 +26,8 @@ from tripflow.session import new_storage_root
 BLOCK_TOKENS = 1 << 18
 # Words whose ids a worker remembers.
 MEMO_WORDS = 1 << 20
+# Words tokenized in one call, as one text with line ends between them.
+WORDS_AT_ONCE = 256
 
 
 class WordEncoder:
@@ -36,12 +38,24 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        # Words hold no white space, so a line end with its own id can only stand between them.
+        self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self.line_end = self.tokenizer.token_to_id("\n")
         self.memo: dict[int, bytes] = {}
 
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        joined = ["\n".join(words[k : k + WORDS_AT_ONCE]) + "\n" for k in range(0, len(words), WORDS_AT_ONCE)]
+        for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(found.ids, dtype=np.uint32)
+            data, begin = ids.tobytes(), 0
+            for end in np.flatnonzero(ids == self.line_end).tolist():
+                yield data[4 * begin : 4 * end]
+                begin = end + 1
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for _, data, words, starts, ends, bounds in text_words(texts):
             distinct, first, code = np.unique(words, return_index=True, return_inverse=True)
@@ -50,8 +64,7 @@ class WordEncoder:
                 self.memo.clear()
             new = [k for k, w in enumerate(keys) if w not in self.memo]
             spans = [bytes(data[starts[first[k]] : ends[first[k]]]).decode() for k in new]
-            for k, found in zip(new, self.tokenizer.encode_batch_fast(spans, add_special_tokens=False)):
-                self.memo[keys[k]] = np.array(found.ids, dtype=np.uint32).tobytes()
+            self.memo.update(zip([keys[k] for k in new], self._word_ids(spans), strict=True))
             pieces = [self.memo[w] for w in keys]
             lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
             flat = np.frombuffer(b"".join(pieces), np.uint32)
