@@ -38,18 +38,22 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import AddedToken, Tokenizer
+        from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        # Words hold no white space, so a line end with its own id can only stand between them.
-        self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self.tokenizer, self.letters = (Tokenizer.from_str(tokenizer_json) for _ in range(2))
+        for tokenizer in (self.tokenizer, self.letters):
+            tokenizer.encode_special_tokens = True
+            # Words hold no white space, so a line end with its own id can only stand between them.
+            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self.line_end = self.tokenizer.token_to_id("\n")
+        # Words of the letters a-z need neither normalizing nor splitting.
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([])
         self.memo: dict[int, bytes] = {}
 
-    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+    def _word_ids(self, tokenizer, words: list[str]) -> Iterator[bytes]:
         joined = ["\n".join(words[k : k + WORDS_AT_ONCE]) + "\n" for k in range(0, len(words), WORDS_AT_ONCE)]
-        for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+        for found in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
             ids = np.array(found.ids, dtype=np.uint32)
             data, begin = ids.tobytes(), 0
             for end in np.flatnonzero(ids == self.line_end).tolist():
@@ -62,9 +66,16 @@ class WordEncoder:
             keys = distinct.tolist()
             if len(self.memo) > MEMO_WORDS:
                 self.memo.clear()
-            new = [k for k, w in enumerate(keys) if w not in self.memo]
-            spans = [bytes(data[starts[first[k]] : ends[first[k]]]).decode() for k in new]
-            self.memo.update(zip([keys[k] for k in new], self._word_ids(spans), strict=True))
+            plain, other = {}, {}
+            for k, w in enumerate(keys):
+                if w not in self.memo:
+                    word = bytes(data[starts[first[k]] : ends[first[k]]])
+                    if word.isalpha():
+                        plain[w] = word.lower().decode()
+                    else:
+                        other[w] = word.decode()
+            for tokenizer, new in ((self.letters, plain), (self.tokenizer, other)):
+                self.memo.update(zip(new, self._word_ids(tokenizer, list(new.values())), strict=True))
             pieces = [self.memo[w] for w in keys]
             lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
             flat = np.frombuffer(b"".join(pieces), np.uint32)
