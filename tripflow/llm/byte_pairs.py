@@ -84,7 +84,8 @@ def merged(word: Column, ranks: Column) -> Column:
     pairs = F.transform(F.slice(F.sequence(F.lit(0), length), 1, F.greatest(length - 1, F.lit(0))), lambda i: rank(i, i + 2))
     start = F.struct(F.sequence(F.lit(0), length).alias("cuts"), pairs.alias("pairs"))
     tokens = lambda s: F.transform(F.slice(s["cuts"], 1, F.size(s["cuts"]) - 1), lambda c, i: rank(c, F.get(s["cuts"], i + 1)))
-    folded = F.aggregate(F.sequence(F.lit(1), F.greatest(length, F.lit(1))), start, join_lowest, tokens)
+    # A word of n bytes has n - 1 pairs at most to join.
+    folded = F.aggregate(F.sequence(F.lit(1), F.greatest(length - 1, F.lit(1))), start, join_lowest, tokens)
     whole = rank(F.lit(0), length)
     return F.when(whole != _NO_RANK, F.array(whole)).otherwise(folded)
 
