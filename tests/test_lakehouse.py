@@ -11,6 +11,7 @@ from tripflow.functions.time import day_start
 from tripflow.operators.summaries import summarize_trips
 from tripflow.contracts import CONTRACTS, LOAD_ORDER, WEATHER
 from tripflow.operators.tables import read_table, replace_months
+from tripflow.operators import tables
 from tripflow.plans import incremental, lakehouse as lh, layers, storage_jobs
 from tripflow.sources.raw import read_raw
 
@@ -108,3 +109,11 @@ def test_pending_months_survive_until_refresh(spark, sf0001):
     lh.run_pipeline(spark, lake, raws)
     assert lh.pending_months(spark, lake) == (set(), False)
     assert read_table(spark, lake.product("daily_mobility")) is not None
+
+
+def test_hashes_of_a_partitioned_table_keep_their_text(spark, scratch):
+    hashed = spark.range(20).select(F.sha2(F.col("id").cast("string"), 256).alias("key"), F.lit(2024).alias("year"), (F.col("id") % 3).cast("int").alias("month"))
+    rows = hashed.union(hashed.limit(1).withColumn("key", F.lit(None).cast("string")))
+    tables.overwrite(rows, f"{scratch}/t", ["year", "month"], hashes=["key"])
+    stored = spark.read.parquet(f"{scratch}/t")
+    assert stored.exceptAll(rows).isEmpty() and rows.exceptAll(stored).isEmpty()
