@@ -117,3 +117,17 @@ def test_hashes_of_a_partitioned_table_keep_their_text(spark, scratch):
     tables.overwrite(rows, f"{scratch}/t", ["year", "month"], hashes=["key"])
     stored = spark.read.parquet(f"{scratch}/t")
     assert stored.exceptAll(rows).isEmpty() and rows.exceptAll(stored).isEmpty()
+
+
+def test_a_trip_batch_is_staged_once_and_counted_as_by_file(spark, sf0001):
+    lake = lh.Lakehouse.fresh(spark)
+    for n in ("taxi_zones", "taxi_trips"):
+        lh.ingest_dataset(spark, lake, CONTRACTS[n], read_raw(spark, sf0001, n), run_id=n)
+    staged = {n: read_table(spark, lake.staging("taxi_trips-0", f"{n}_taxi_trips")) is not None for n in ("checked", "keys", "inserted")}
+    assert staged == {"checked": False, "keys": False, "inserted": True}
+    chk = incremental.all_checked(spark, sf0001)["taxi_trips"]
+    columns = ["source_file", *incremental.COUNTER_COLUMNS]
+    logged = spark.read.parquet(lake.run_log).where("dataset_name = 'taxi_trips'")
+    assert_same_rows(_rows(logged, columns), _rows(incremental.batch_counters_of(chk, CONTRACTS["taxi_trips"]), columns))
+    noted = {(r.source_file, m.year, m.month) for r in read_table(spark, lake.open_batch("taxi_trips")).collect() for m in r.months}
+    assert noted == set(_rows(incremental.affected_months_of(chk, CONTRACTS["taxi_trips"]), ["source_file", "year", "month"]))
