@@ -131,3 +131,17 @@ def test_a_trip_batch_is_staged_once_and_counted_as_by_file(spark, sf0001):
     assert_same_rows(_rows(logged, columns), _rows(incremental.batch_counters_of(chk, CONTRACTS["taxi_trips"]), columns))
     noted = {(r.source_file, m.year, m.month) for r in read_table(spark, lake.open_batch("taxi_trips")).collect() for m in r.months}
     assert noted == set(_rows(incremental.affected_months_of(chk, CONTRACTS["taxi_trips"]), ["source_file", "year", "month"]))
+
+
+def test_repair_finds_a_value_in_the_wrong_column(spark, sf0001):
+    lake = storage_jobs._ingest(spark, sf0001, LOAD_ORDER)
+    lh.refresh_gold(spark, lake, full_refresh=True)
+    gold = lh.gold_table(spark, lake)
+    moved = F.col("month") == 2
+    zones = {"pickup_zone": F.when(~moved, F.col("pickup_zone")), "pickup_borough": F.when(moved, F.col("pickup_zone")).otherwise(F.col("pickup_borough"))}
+    damaged = tables.stage(gold.withColumns(zones), lake.staging("damage", "gold"))
+    rows = damaged.where("month = 2").count()
+    tables.overwrite(damaged, lake.gold, ["year", "month"])
+    found = lh.repair_gold(spark, lake).collect()
+    assert [(r.month, r.missing_trips, r.outdated_trips, r.extra_trips) for r in found] == [(2, 0, rows, 0)]
+    assert lh.repair_gold(spark, lake).count() == 0
