@@ -164,3 +164,12 @@ def test_licence_texts_and_headers_are_compared_whole(spark):
     ]
     files = spark.createDataFrame([r[:3] for r in rows], "doc_id long, path string, text string")
     assert {r.doc_id: r.licence for r in file_licences(files).collect()} == {r[0]: r[3] for r in rows}
+
+
+def test_tasks_take_long_texts_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    toxicity_scores(spark.createDataFrame([(1, "a text")], "doc_id long, text string"), spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('word ', 2000 + id % 2) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"bytes": [b.nbytes]}) for b in batches), "bytes long").collect()
+    assert sum(r.bytes for r in sizes) > 30_000_000
+    assert max(r.bytes for r in sizes) < 4_000_000

@@ -25,6 +25,7 @@ from tripflow.llm.components import components
 from tripflow.llm.staging import documents, staged
 from tripflow.llm.words import document_shingles
 from tripflow.operators.joins import bounded_broadcast
+from tripflow.session import apply_text_settings
 
 # This many most frequent n-grams go last in the order; the order affects speed only.
 FREQUENT_NGRAMS = 1 << 18
@@ -173,6 +174,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     columns are ignored.
     """
     spark = docs.sparkSession
+    apply_text_settings(spark)
     docs = docs.select("doc_id", "text")
     frequent = spark.sparkContext.broadcast(frequent_ngrams(docs, size))
     profiles = staged(

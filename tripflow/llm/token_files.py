@@ -20,7 +20,7 @@ from tripflow.llm import ans
 from tripflow.llm.ranges import in_range_order, part_offsets
 from tripflow.llm.staging import documents, staged
 from tripflow.llm.words import text_words
-from tripflow.session import new_storage_root
+from tripflow.session import apply_text_settings, new_storage_root
 
 # A block is closed once it has this many tokens.
 BLOCK_TOKENS = 1 << 18
@@ -169,6 +169,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     without a ``doc_id`` come first; rows may repeat; other columns are
     ignored.  The tokenizer must drop white space and the case of A-Z.
     """
+    apply_text_settings(docs.sparkSession)
     sc = docs.sparkSession.sparkContext
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = sc.broadcast({"json": f.read()})

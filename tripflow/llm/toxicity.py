@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tripflow.llm.staging import documents, staged
 from tripflow.llm.words import BASE, text_slices
 from tripflow.operators.joins import bounded_broadcast, within_rows
+from tripflow.session import apply_text_settings
 
 ORDER = 6
 # Up to this many clearly toxic expressions are sent to every task; more are joined.
@@ -200,6 +201,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     null or have no ``doc_id`` are ignored.  Without labels of both classes no
     expression counts as toxic and nothing is predicted toxic.
     """
+    apply_text_settings(docs.sparkSession)
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     part = _learning_part()
     known = bounded_broadcast(known.where(part != 1), bound=labels)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Slices hold about this many bytes of text; one longer document makes a longer slice.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
