@@ -164,3 +164,14 @@ def test_retried_files_are_logged_as_in_an_unbroken_run(spark, sf0001):
         stored = layers.valid_rows(done).select(*CONTRACTS[name].key)
         expected += _rows(incremental.batch_counters_of(new, CONTRACTS[name], stored), COUNTERS)
     assert_same_rows(_rows(logged, COUNTERS), expected)
+
+
+def test_each_landing_file_is_read_without_the_others(spark, scratch):
+    names = ["a/trips 1.csv", "a/" + "long" * 80 + ".csv", "b/{x}=1.csv"]
+    rows = [(i, names[i % 3]) for i in range(30)]
+    parts = lh.split_by_file(spark.createDataFrame(rows, "n long, source_file string"), os.path.join(scratch, "parts"))
+    assert list(parts) == sorted(names)
+    assert sorted(tuple(r) for part in parts.values() for r in part.collect()) == rows
+    opened = [set(part.inputFiles()) for part in parts.values()]
+    assert all(opened) and len(set.union(*opened)) == sum(map(len, opened))
+    assert lh.split_by_file(spark.createDataFrame([], "n long, source_file string"), os.path.join(scratch, "none")) == {}
