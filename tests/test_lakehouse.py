@@ -145,3 +145,11 @@ def test_repair_finds_a_value_in_the_wrong_column(spark, sf0001):
     found = lh.repair_gold(spark, lake).collect()
     assert [(r.month, r.missing_trips, r.outdated_trips, r.extra_trips) for r in found] == [(2, 0, rows, 0)]
     assert lh.repair_gold(spark, lake).count() == 0
+
+
+def test_stored_keys_are_not_broadcast(spark, scratch):
+    # Made-up keys that compress to next to nothing.
+    rows = tables.stage(spark.range(50_000).select(F.lit("site").alias("site"), F.col("id").alias("hour")), os.path.join(scratch, "keys"))
+    left = tables.without_keys(rows, rows.where("hour >= 10"), ["site", "hour"])
+    assert sorted(r.hour for r in left.collect()) == list(range(10))
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
